@@ -71,7 +71,7 @@ def utc_date(micros) -> Column:
 
 def utc_timestamp_ntz(micros) -> Column:
     """Epoch microseconds as a UTC wall-clock TIMESTAMP_NTZ, independent of the session time zone."""
-    return F.timestampadd(
+    return F.timestamp_add(
         "MICROSECOND", _col(micros), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     )
 

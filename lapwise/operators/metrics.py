@@ -260,3 +260,23 @@ SELECT r.recording, coalesce(p.riders, 0) AS riders, coalesce(p.laps, 0) AS laps
        coalesce(p.events, []::VARCHAR[]) AS events, coalesce(l.loops, []::VARCHAR[]) AS loops,
        p.first_ts, p.last_ts
 FROM recordings r LEFT JOIN per_session p USING (recording) LEFT JOIN loops l USING (recording)"""
+
+
+def approx_event_riders(passings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """Approximate distinct riders and exact passings per event and UTC day.
+
+    ``approx_count_distinct`` is a HyperLogLog++ sketch of fixed size per
+    group, merged map-side, so a huge event-day never needs its rider set in
+    memory.
+    """
+    from lapwise.functions.parsing import parse_epoch_micros, utc_date
+
+    rows = passings.select(
+        blank_to_null("event_name").alias("event_name"),
+        blank_to_null("transponder_id").alias("transponder_id"),
+        parse_epoch_micros(blank_to_null("utc_timestamp")).alias("ts"),
+    ).where(F.col("transponder_id").isNotNull() & F.col("ts").isNotNull())
+    return rows.groupBy("event_name", utc_date("ts").alias("day")).agg(
+        F.approx_count_distinct("transponder_id", relative_sd).alias("riders"),
+        F.count(F.lit(1)).alias("passings"),
+    )

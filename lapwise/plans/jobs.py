@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from lapwise.operators import cleaning, fences, metrics, rankings, registry, series
 from lapwise.plans import reports
-from lapwise.sources import tables
+from lapwise.sources import landed, recording_csv, tables, timing_export
+from lapwise.streaming import board, ingest, passing_log, records, running
+from lapwise.streaming import registry as stream_registry
 from lapwise.workspace import materialize, new_run_dir
 
 
@@ -273,3 +275,95 @@ def transponder_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.join(added.select("transponder_id", "is_new"), "transponder_id", "left").select(
         "transponder_id", "name", F.coalesce("is_new", F.lit(False)).alias("is_new")
     )
+
+
+# Sources
+
+def recording_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed passings from uploaded CSV files, stored as a table; over-long lines stored beside it."""
+    lines = tables.read_recording_lines(spark, data_dir)
+    path = new_run_dir(spark, "recording_ingest")
+    materialize(recording_csv.overlong_lines(lines), f"{path}/overlong_lines")
+    return materialize(recording_csv.parse_recordings(lines), f"{path}/passings")
+
+
+def csv_layout_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recording_csv.csv_layout_detection(tables.read_recording_lines(spark, data_dir))
+
+
+def unpivot_timing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing_export.unpivot_timing_records(tables.read_timing_records(spark, data_dir)).select(
+        "id", "tag", "location", "device", "rtc_ms", "lap_time"
+    )
+
+
+def timing_record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the wide timing export as headed 7-field CSV files and return the landed records."""
+    path = new_run_dir(spark, "timing_ingest")
+    stream = tables.stream_table(spark, data_dir, "timing_records", tables.TIMING_RECORDS_SCHEMA)
+    return ingest.timing_record_ingest(
+        stream, f"{path}/landing", f"{path}/records", f"{path}/checkpoint"
+    )
+
+
+def new_landed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.new_landed_keys(tables.read_landed(spark, data_dir))
+
+
+def append_passing_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.append_passing_layouts(_passings(spark, data_dir), tables.read_landed(spark, data_dir))
+
+
+def approx_event_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.approx_event_riders(_passings(spark, data_dir))
+
+
+# Streams
+
+def _passing_stream(spark, data_dir):
+    return tables.stream_table(spark, data_dir, "passings", tables.PASSINGS_SCHEMA)
+
+
+def passing_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream passings into a durable log and return the last-arrival-wins log."""
+    path = new_run_dir(spark, "passing_log")
+    merged = passing_log.merge_passing_stream(
+        _passing_stream(spark, data_dir), f"{path}/log", f"{path}/checkpoint"
+    )
+    return merged.select(*passing_log.LOG_COLUMNS)
+
+
+def stream_running_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_run_dir(spark, "running_extremes")
+    return running.running_extremes(
+        _passing_stream(spark, data_dir), f"{path}/extremes", f"{path}/checkpoint"
+    )
+
+
+def stream_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_run_dir(spark, "running_average")
+    return running.running_average(
+        _passing_stream(spark, data_dir), f"{path}/log", f"{path}/averages", f"{path}/checkpoint"
+    )
+
+
+def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_run_dir(spark, "landed_records")
+    stream = tables.stream_table(spark, data_dir, "landed_passings", tables.LANDED_SCHEMA)
+    return records.distinct_records(stream, f"{path}/records", f"{path}/checkpoint")
+
+
+def stream_new_transponders(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_run_dir(spark, "new_transponders")
+    return stream_registry.new_transponders(
+        _passing_stream(spark, data_dir), _names(spark, data_dir), f"{path}/additions",
+        f"{path}/checkpoint",
+    )
+
+
+def latest_session_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_run_dir(spark, "live_board")
+    return board.latest_session_board(
+        _passing_stream(spark, data_dir), _names(spark, data_dir), f"{path}/log",
+        f"{path}/sessions", f"{path}/boards", f"{path}/checkpoint",
+    )
