@@ -59,9 +59,32 @@ def canonical_passings(records: DataFrame, start_ms: int = INGEST_WINDOW_START_M
              "event_name", "tracked_rider")
 
 
-UNPIVOT_TIMING_RECORDS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT id, tag, location, '{loop}' AS device, {loop.lower()}_rtc_time AS rtc_ms,
-       CASE WHEN NOT isnan({loop.lower()}_lap_time) THEN {loop.lower()}_lap_time END AS lap_time
+def _cells_sql(loop_number: bool) -> str:
+    return "\nUNION ALL\n".join(
+        f"""SELECT id, tag, location, '{loop}' AS device, {loop.lower()}_rtc_time AS rtc_ms,
+       CASE WHEN NOT isnan({loop.lower()}_lap_time) THEN {loop.lower()}_lap_time END AS lap_time"""
+        + (f", {i + 1} AS loop_no" if loop_number else "")
+        + f"""
 FROM timing_records WHERE {loop.lower()}_rtc_time IS NOT NULL AND {loop.lower()}_rtc_time <> 0"""
-    for loop in LOOPS
+        for i, loop in enumerate(LOOPS)
+    )
+
+
+UNPIVOT_TIMING_RECORDS_SQL = _cells_sql(loop_number=False)
+
+TIMING_RECORD_INGEST_SQL = f"""
+WITH cells AS ({_cells_sql(loop_number=True)}),
+rows AS (
+  SELECT tag AS transponder_id, location AS loop, device, rtc_ms / 1000.0 AS utc_timestamp,
+         strftime(make_timestamp(rtc_ms * 1000), '%Y-%m-%d %H:%M:%S.%f') AS utc_time,
+         lap_time, '{POLLER_EVENT_NAME}' AS event_name, '' AS tracked_rider, id, loop_no
+  FROM cells WHERE rtc_ms BETWEEN {INGEST_WINDOW_START_MS} AND {INGEST_WINDOW_END_MS}
 )
+SELECT transponder_id, loop, first_device AS device, utc_timestamp, utc_time, lap_time, event_name,
+       tracked_rider
+FROM (
+  SELECT transponder_id, loop, utc_timestamp, utc_time, lap_time, event_name, tracked_rider,
+         arg_min(device, (id, loop_no)) AS first_device
+  FROM rows
+  GROUP BY transponder_id, loop, utc_timestamp, utc_time, lap_time, event_name, tracked_rider
+)"""
