@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 # ASCII whitespace allowed around a value.
 _SPACE = r"[\t\n\x0B\f\r ]"
-
-# Text that is empty or only whitespace counts as missing.
-BLANK_PATTERN = rf"^{_SPACE}*$"
+_SPACE_CHARS = "\t\n\x0b\f\r "
 
 # An ASCII decimal number: optional sign, digits with optional fraction (or a
-# bare fraction), optional exponent, optional surrounding whitespace.  Group 1
-# is the number without the whitespace.
+# bare fraction), optional exponent, optional surrounding whitespace.
 DECIMAL_PATTERN = (
-    rf"^{_SPACE}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_SPACE}*$"
+    rf"^{_SPACE}*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?{_SPACE}*$"
 )
 
 # Largest finite double; anything beyond it parsed to an infinity.
@@ -27,16 +24,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def blank_to_null(c) -> Column:
-    """The text, or NULL when it is NULL, empty or whitespace only."""
+def is_blank(c) -> Column:
+    """True when the text is NULL, empty or whitespace only."""
     c = _col(c)
-    return F.when(~c.rlike(BLANK_PATTERN), c)
+    return c.isNull() | (F.btrim(c, F.lit(_SPACE_CHARS)) == F.lit(""))
 
 
-def is_blank(c) -> Column:
-    """True when the text is NULL, empty or whitespace only."""
+def blank_to_null(c) -> Column:
+    """The text, or NULL when it is NULL, empty or whitespace only."""
     c = _col(c)
-    return c.isNull() | c.rlike(BLANK_PATTERN)
+    return F.when(F.btrim(c, F.lit(_SPACE_CHARS)) != F.lit(""), c)
 
 
 def parse_decimal(c) -> Column:
@@ -44,10 +41,11 @@ def parse_decimal(c) -> Column:
 
     Anything that is not such a number (``NaN``, ``inf``, ``1:02.345``,
     ``18,234``, non-ASCII digits, ...) and any number too large to be finite
-    gives NULL.
+    gives NULL.  One pattern check guards the cast, which itself ignores the
+    surrounding whitespace.
     """
-    number = F.regexp_extract(_col(c), DECIMAL_PATTERN, 1)
-    value = F.when(number != "", number.cast("double"))
+    c = _col(c)
+    value = F.when(c.rlike(DECIMAL_PATTERN), c.cast("double"))
     return F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
 
 

@@ -43,15 +43,12 @@ LAP_COLUMNS = ["seq", "session", "transponder_id", "ts", "lap_time", "event_name
 
 
 def normalize(passings: DataFrame) -> DataFrame:
-    """Blank text to NULL in every text source column; the stored text rides along in ``stored``."""
+    """Blank text to NULL in every text source column."""
     return passings.select(
         "seq",
         "recording",
         *[blank_to_null(c).alias(c) if c in TEXT_SOURCE_COLUMNS else F.col(c)
           for c in SOURCE_COLUMNS],
-        F.struct(
-            F.col("transponder_id"), F.col("loop"), F.col("lap_time")
-        ).alias("stored"),
     )
 
 
@@ -59,34 +56,39 @@ def distinct_passings(passings: DataFrame) -> DataFrame:
     """Rule 1: one row per distinct (recording, 14 source columns), the one with the lowest seq.
 
     Adds ``copies`` (rows sharing the content), the parsed ``ts`` (epoch
-    microseconds) and ``lap`` (seconds).
+    microseconds) and ``lap`` (seconds).  The buffers are fixed-width, so
+    Spark plans a hash aggregation with map-side combining.
     """
     keys = ["recording", *SOURCE_COLUMNS]
     return (
         normalize(passings)
         .groupBy(*keys)
-        .agg(
-            F.min("seq").alias("seq"),
-            F.min_by("stored", "seq").alias("stored"),
-            F.count(F.lit(1)).alias("copies"),
-        )
+        .agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("copies"))
         .withColumn("ts", parse_epoch_micros("utc_timestamp"))
         .withColumn("lap", parse_decimal("lap_time"))
     )
 
 
+def _has_key():
+    return F.col("transponder_id").isNotNull() & F.col("ts").isNotNull()
+
+
 def latest_passings(distinct: DataFrame) -> DataFrame:
-    """Rule 2: per (recording, transponder_id, ts) the row with the highest seq.
+    """Rule 2 for rows with a rider and a timestamp: per key only the row with the highest seq.
 
-    ``versions`` counts the distinct rows that shared the key.
+    Rows without rider or timestamp never become laps, so they are left out
+    first; what remains per key are the distinct versions of one passing,
+    a handful at most, so an unordered window over the key is cheap and
+    keeps the rows without a second scan.  ``versions`` counts them.
     """
-    kept = F.max_by(
-        F.struct("seq", "loop", "lap", "event_name", "stored"), "seq"
-    ).alias("kept")
+    key = Window.partitionBy("recording", "transponder_id", "ts")
     return (
-        distinct.groupBy("recording", "transponder_id", "ts")
-        .agg(kept, F.count(F.lit(1)).alias("versions"))
-        .select("recording", "transponder_id", "ts", "kept.*", "versions")
+        distinct.where(_has_key())
+        .select("seq", "recording", "transponder_id", "ts", "loop", "lap", "event_name",
+                F.max("seq").over(key).alias("latest_seq"),
+                F.count(F.lit(1)).over(key).alias("versions"))
+        .where(F.col("seq") == F.col("latest_seq"))
+        .drop("latest_seq")
     )
 
 
@@ -126,66 +128,81 @@ def report_laps(passings: DataFrame) -> DataFrame:
     return _as_laps(distinct_passings(passings))
 
 
+def _keyless_groups(distinct: DataFrame) -> DataFrame:
+    """Distinct rows lacking rider or timestamp, each with ``kept``: highest seq of its (recording, rider, ts) group.
+
+    NULL counts as equal to NULL here, as in grouping.  These groups can be
+    large (all keyless rows of a recording may share one), so the highest seq
+    comes from an aggregation and is joined back on ``seq``.
+    """
+    keyless = distinct.where(~_has_key()).select("seq", "recording", "transponder_id", "ts")
+    kept = keyless.groupBy("recording", "transponder_id", "ts").agg(F.max("seq").alias("seq"))
+    return keyless.join(kept.select("seq", F.lit(True).alias("kept")), "seq", "left")
+
+
 def rejected_passings(passings: DataFrame) -> DataFrame:
     """Every passing the live rules remove, with the first rule that removed it.
 
     Together with :func:`live_laps` it accounts for every ``seq`` exactly once.
+    Reasons are found by seq and the stored text is joined back by seq.
     """
-    norm = normalize(passings)
     distinct = distinct_passings(passings)
-    latest = latest_passings(distinct)
-
-    def stored(df, reason):
-        return df.select(
-            "seq", "recording",
-            F.col("stored.transponder_id").alias("transponder_id"),
-            F.col("stored.loop").alias("loop"),
-            F.col("stored.lap_time").alias("lap_time"),
-            reason.alias("reason"),
-        )
-
-    duplicates = norm.join(distinct.select("seq"), "seq", "left_anti")
-    superseded = distinct.join(latest.select("seq"), "seq", "left_anti")
-    failed = latest.withColumn("reason", lap_rule_reason(latest)).where(F.col("reason").isNotNull())
-    return (
-        stored(duplicates, F.lit(DUPLICATE))
-        .unionByName(stored(superseded, F.lit(SUPERSEDED)))
-        .unionByName(stored(failed, F.col("reason")))
-    )
+    duplicates = passings.select("seq").join(distinct.select("seq"), "seq", "left_anti").select(
+        "seq", F.lit(DUPLICATE).alias("reason"))
+    keyless = _keyless_groups(distinct).select(
+        "seq", F.when(F.col("kept"), F.lit(MISSING_KEY)).otherwise(F.lit(SUPERSEDED)).alias("reason"))
+    key = Window.partitionBy("recording", "transponder_id", "ts")
+    keyed = distinct.where(_has_key()).withColumn("latest_seq", F.max("seq").over(key))
+    keyed = keyed.select(
+        "seq",
+        F.when(F.col("seq") != F.col("latest_seq"), F.lit(SUPERSEDED))
+        .otherwise(lap_rule_reason(keyed)).alias("reason"),
+    ).where(F.col("reason").isNotNull())
+    reasons = duplicates.unionByName(keyless).unionByName(keyed)
+    stored = passings.select("seq", "recording", "transponder_id", "loop", "lap_time")
+    return stored.join(reasons, "seq", "inner")
 
 
 def cleaning_audit(passings: DataFrame) -> DataFrame:
     """Per recording: rows, rows removed by each rule (first rule only), laps left and riders.
 
-    Counts come from the aggregates the cleaning already computes, so no row
-    is joined back: duplicates are rows minus distinct rows, superseded rows
-    are distinct rows minus kept keys.
+    Counts come from aggregates, so no removed row is listed: duplicates are
+    rows minus distinct rows, and superseded rows are distinct rows minus the
+    rows kept per key.
     """
     distinct = distinct_passings(passings)
-    latest = latest_passings(distinct)
     per_distinct = distinct.groupBy("recording").agg(
         F.sum("copies").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
     )
+    keyless = (
+        distinct.where(~_has_key())
+        .groupBy("recording", "transponder_id", "ts").agg(F.lit(1).alias("one"))
+        .groupBy("recording").agg(F.count(F.lit(1)).alias("keyless_groups"))
+    )
+    latest = latest_passings(distinct)
     reason = lap_rule_reason(latest)
     per_latest = latest.groupBy("recording").agg(
         F.count(F.lit(1)).alias("kept_rows"),
-        F.count(F.when(reason == MISSING_KEY, 1)).alias("missing_key_rows"),
+        F.count(F.when(reason == MISSING_KEY, 1)).alias("keyed_missing"),
         F.count(F.when(reason == LAP_TIME_INVALID, 1)).alias("invalid_lap_rows"),
         F.count(F.when(reason == NOT_FINISH_LOOP, 1)).alias("other_loop_rows"),
         F.count(F.when(reason.isNull(), 1)).alias("laps"),
         F.count_distinct(F.when(reason.isNull(), F.col("transponder_id"))).alias("riders"),
     )
-    return per_distinct.join(per_latest, "recording", "left").select(
+    zero = F.lit(0).cast("long")
+    joined = per_distinct.join(keyless, "recording", "left").join(per_latest, "recording", "left")
+    kept = F.coalesce("kept_rows", zero) + F.coalesce("keyless_groups", zero)
+    return joined.select(
         "recording",
         "total_rows",
         (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows"),
-        (F.col("distinct_rows") - F.col("kept_rows")).alias("superseded_rows"),
-        "missing_key_rows",
-        "invalid_lap_rows",
-        "other_loop_rows",
-        "laps",
-        "riders",
+        (F.col("distinct_rows") - kept).alias("superseded_rows"),
+        (F.coalesce("keyed_missing", zero) + F.coalesce("keyless_groups", zero)).alias("missing_key_rows"),
+        F.coalesce("invalid_lap_rows", zero).alias("invalid_lap_rows"),
+        F.coalesce("other_loop_rows", zero).alias("other_loop_rows"),
+        F.coalesce("laps", zero).alias("laps"),
+        F.coalesce("riders", zero).alias("riders"),
     )
 
 
@@ -204,20 +221,17 @@ def dedup_passings(passings: DataFrame) -> DataFrame:
 
 def keep_last_correction(passings: DataFrame) -> DataFrame:
     """Per (recording, transponder_id, ts) only the latest arrival; ``replaced`` counts the others."""
-    rows = passings.select(
+    keyed = passings.select(
         "seq", "recording",
         blank_to_null("transponder_id").alias("rider"),
         parse_epoch_micros(blank_to_null("utc_timestamp")).alias("ts"),
-        F.struct("seq", "transponder_id", "loop", "utc_timestamp", "lap_time").alias("row"),
     ).where(F.col("rider").isNotNull() & F.col("ts").isNotNull())
-    return (
-        rows.groupBy("recording", "rider", "ts")
-        .agg(F.max_by("row", "seq").alias("row"), F.count(F.lit(1)).alias("n"))
-        .select(
-            "row.seq", "recording", "row.transponder_id", "row.loop", "row.utc_timestamp",
-            "row.lap_time", (F.col("n") - 1).alias("replaced"),
-        )
+    kept = keyed.groupBy("recording", "rider", "ts").agg(
+        F.max("seq").alias("seq"), (F.count(F.lit(1)) - 1).alias("replaced")
     )
+    return passings.select(
+        "seq", "recording", "transponder_id", "loop", "utc_timestamp", "lap_time"
+    ).join(kept.select("seq", "replaced"), "seq", "inner")
 
 
 def drop_initial_lap(passings: DataFrame) -> DataFrame:

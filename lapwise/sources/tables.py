@@ -75,8 +75,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files yield fewer partitions than that.
+
+    A large table arrives in many file splits and is left as it is; a table
+    stored as a handful of unsplittable files would otherwise run its whole
+    first stage (parsing and map-side aggregation) in a handful of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(schema).parquet(table_path(data_dir, name)))
 
 
 def read_passings(spark: SparkSession, data_dir: str) -> DataFrame:
