@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir``."""
+    """The cluster's shared folder: ``spark.checkpoint.dir``, or the context's checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        context_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        base = context_dir.get() if context_dir.isDefined() else None
     if not base:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder all executors can reach"
