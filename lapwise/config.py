@@ -40,9 +40,6 @@ SEED_ROWS = 1000
 GAUSSIAN_SIGMA = 1.0
 GAUSSIAN_RADIUS = 4
 
-# Consistency of the incremental board starts fencing once history has this many rows.
-INCREMENTAL_FENCE_MIN_ROWS = 100
-
 # Date window applied when the wide timing export is landed as passings.
 INGEST_WINDOW_START_MS = int(datetime(2025, 2, 1, tzinfo=timezone.utc).timestamp() * 1000)
 INGEST_WINDOW_END_MS = int(datetime(2025, 3, 16, tzinfo=timezone.utc).timestamp() * 1000)
