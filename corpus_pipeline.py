@@ -27,8 +27,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put every document into a shard: doc_id, size, checksum, shard and slot."""
-    return sharding.shard(docs)
+    """Add the shard of every document as a column, ready for a partitioned write."""
+    return sharding.with_shards(docs)
 
 
 STAGES = [

@@ -61,9 +61,9 @@ def score_bounds(queries: DataFrame, blocks: DataFrame) -> DataFrame:
                                     "bound": bounds})
     parts = blocks.count() // PART_BLOCKS + 1
     summaries = blocks.select("dimensions", "block", "lowest", "highest",
-                              F.pmod(F.xxhash64("block"), F.lit(parts)).alias("part"))
+                              F.pmod(F.xxhash64("block"), F.lit(parts)).cast("int").alias("part"))
     grouped = queries.select(F.col("block").alias("group"), "dimensions", "ids", "members",
-                             F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("long").alias("part"))
+                             F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     return (grouped.join(summaries, ["dimensions", "part"]).select("group", "ids", "members", "block", "lowest", "highest")
             .mapInPandas(bound, "group string, query_id long, vector array<long>, block string, bound long"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lapwise.llm.corpus import read, row_key, store
 
 SHARDS = 24
+DIMENSIONS = ("lang", "size")
 # Bytes that each document takes besides its text.
 ROW_BYTES = 8
 # A cut may miss its place by this share of a leaf.
@@ -168,7 +169,16 @@ def number_rows(df: DataFrame, group: str, key: str, name: str) -> DataFrame:
             .withColumn(name, (F.col(name) + F.col("offset")).cast("long")).drop("piece", "of", "of_piece", "offset"))
 
 
-def shard(docs: DataFrame, shards: int = SHARDS, dimensions: tuple[str, ...] = ("lang", "size")) -> DataFrame:
+def point_columns(docs: DataFrame, dimensions: tuple[str, ...]) -> list[Column]:
+    """What the tree looks at: each dimension as an integer, the size, the text's CRC-32 and a hash of the row."""
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    size = (F.octet_length(data) + ROW_BYTES).cast("long")
+    return [*[(size if d == "size" else coordinate(docs, d)).alias(f"by_{d}") for d in dimensions],
+            size.alias("size"), F.crc32(data).alias("checksum"),
+            F.shiftrightunsigned(row_key(F.col("doc_id"), F.col("text")), 32).alias("id_hash")]
+
+
+def shard(docs: DataFrame, shards: int = SHARDS, dimensions: tuple[str, ...] = DIMENSIONS) -> DataFrame:
     """Put every document into one of ``shards`` shards of nearly equal bytes.
 
     A document's size is its text's UTF-8 bytes plus ``ROW_BYTES``; null texts
@@ -176,17 +186,21 @@ def shard(docs: DataFrame, shards: int = SHARDS, dimensions: tuple[str, ...] = (
     or ``size``.  Returns one row per row of ``docs``: doc_id, size, checksum
     (CRC-32 of the text), shard and slot, which numbers a shard's rows from 0.
     """
-    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    sized = docs.select(
-        "doc_id", *[coordinate(docs, d).alias(f"by_{d}") for d in dimensions if d != "size"],
-        (F.octet_length(data) + ROW_BYTES).cast("long").alias("size"), F.crc32(data).alias("checksum"),
-        F.shiftrightunsigned(row_key(F.col("doc_id"), F.col("text")), 32).alias("id_hash"))
-    points = store(sized.withColumn("by_size", F.col("size")), "shard_points")
+    points = store(docs.select("doc_id", *point_columns(docs, dimensions)), "shard_points")
     tree = grow_tree(points, [f"by_{d}" for d in dimensions], shards)
     placed = points.select("doc_id", "size", "checksum", "id_hash", tree.leaf_of().cast("int").alias("shard"))
     return number_rows(placed, "shard", "id_hash", "slot").drop("id_hash")
 
 
+def with_shards(docs: DataFrame, shards: int = SHARDS, dimensions: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """The documents as they are, with their shard (see ``shard``) in a last column ``shard``."""
+    points = store(docs.select(*point_columns(docs, dimensions)), "shard_points")
+    tree = grow_tree(points, [f"by_{d}" for d in dimensions], shards)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c != "shard"]).alias("row"),
+                       *point_columns(docs, dimensions))
+    return rows.select("row.*", tree.leaf_of().cast("int").alias("shard"))
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document."""
     return shard(read(spark, data_dir, "documents")).select(
