@@ -10,6 +10,7 @@ their text, then by a hash of their id, so equal texts stay together unless
 the group itself has to be cut.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -48,11 +49,15 @@ class Node:
             return [] if self.is_done() else [self]
         return self.below.open_nodes() + self.above.open_nodes()
 
-    def leaf_of(self) -> Column:
-        """The first leaf number of the node that a row belongs to, by the cuts made so far."""
+    def choose(self, value: Callable[["Node"], Column]) -> Column:
+        """For each row, the value of the node that it belongs to by the cuts made so far."""
         if self.cut is None:
-            return F.lit(self.first_leaf)
-        return F.when(self.cut.is_below(), self.below.leaf_of()).otherwise(self.above.leaf_of())
+            return value(self)
+        return F.when(self.cut.is_below(), self.below.choose(value)).otherwise(self.above.choose(value))
+
+    def leaf_of(self) -> Column:
+        """The first leaf number of the node that a row belongs to."""
+        return self.choose(lambda node: F.lit(node.first_leaf))
 
 
 @dataclass
@@ -125,8 +130,7 @@ def grow_tree(points: DataFrame, dimensions: list[str], leaves: int) -> Node:
     spans = [F.struct(F.min(d).alias("low"), F.max(d).alias("high")).alias(d) for d in dimensions]
     whole = None
     while nodes := root.open_nodes():
-        placed = points.withColumn("node", root.leaf_of())
-        rows = {r["node"]: r for r in placed.groupBy("node").agg(F.sum("size").alias("bytes"), *spans).collect()}
+        rows = {r["node"]: r for r in points.groupBy(root.leaf_of().alias("node")).agg(F.sum("size").alias("bytes"), *spans).collect()}
         if whole is None:
             if not rows:
                 return root
@@ -143,8 +147,9 @@ def grow_tree(points: DataFrame, dimensions: list[str], leaves: int) -> Node:
                                row[widest]["low"], row[widest]["high"] + 1)
             cuts[node.first_leaf] = node_cut
         while searching := {n: c for n, c in cuts.items() if not c.done}:
-            part = F.coalesce(*[F.when(F.col("node") == n, c.part()) for n, c in searching.items()])
-            histogram = (placed.select("node", "size", part.alias("part")).where("part is not null")
+            at = root.choose(lambda node: F.struct(F.lit(node.first_leaf).alias("node"), (
+                searching[node.first_leaf].part() if node.first_leaf in searching else F.lit(None).cast("int")).alias("part")))
+            histogram = (points.select("size", at.alias("at")).select("size", "at.*").where("part is not null")
                          .groupBy("node", "part").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect())
             for n, c in searching.items():
                 c.narrow([(r["part"], r["size"], r["rows"]) for r in histogram if r["node"] == n],
