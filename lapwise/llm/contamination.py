@@ -18,22 +18,18 @@ WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
 # Words or anchors are broadcast up to this many rows (a few MB), beyond which they are joined by a shuffle.
 BROADCAST_ROWS = 100_000
-# Words are runs of ASCII letters, digits and all characters beyond ASCII.
-TOKEN_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters, digits and all characters beyond ASCII; what else ASCII has separates them.
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text as they are written; null has none."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), F.lit(0)), F.array().cast("array<string>"))
+    """The words of a text with A-Z lower-cased; null has none.
 
-
-def folded(word: Column) -> Column:
-    """A word with A-Z lower-cased and all other letters kept.
-
-    ``translate`` is slow, so it is left to words that ``lower`` changes.
+    Turning all separators into spaces and splitting there takes half the time of a regular expression.
     """
-    return F.when(F.lower(word) == word, word).otherwise(F.translate(word, UPPER, LOWER))
+    plain = F.translate(text, UPPER + SEPARATORS, LOWER + " " * len(SEPARATORS))
+    return F.coalesce(F.array_remove(F.split(plain, " "), ""), F.array().cast("array<string>"))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -44,14 +40,14 @@ def _small(df: DataFrame) -> DataFrame:
 def anchors(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Where in the benchmark to look: for each window its rarest word among ``docs``.
 
-    ``docs`` has ``words`` as written, ``items`` has item_id and folded ``words``.  Returns
+    ``docs`` has ``words``, ``items`` has item_id and ``words``.  Returns
     word, item_id, place (from 0) and item_words, one row per place.
     """
     items = items.where(F.size("words") > 0).select("item_id", F.col("words").alias("item_words")).distinct()
     places = items.select("item_id", "item_words", F.posexplode("item_words").alias("place", "word"))
     vocabulary = _small(store(places.select("word").distinct(), "benchmark_words"))
-    counts = (docs.select(F.explode("words").alias("written")).select(folded(F.col("written")).alias("word"))
-              .join(vocabulary, "word", "left_semi").groupBy("word").agg(F.count("*").alias("times")))
+    counts = (docs.select(F.explode("words").alias("word")).join(vocabulary, "word", "left_semi")
+              .groupBy("word").agg(F.count("*").alias("times")))
     ranked = places.join(counts, "word").select(
         "item_id", "item_words", F.struct("times", "word", "place").alias("rank"))
     present = ranked.groupBy("item_id", "item_words").agg(F.collect_list("rank").alias("ranks"))
@@ -72,12 +68,11 @@ def index(docs: DataFrame, words: DataFrame, window: int = WINDOW_WORDS) -> Data
     either side of it) and center, the posting's own place in ``around``.
     """
     reach = window - 1
-    postings = docs.select("key", "words", F.posexplode("words").alias("position", "written")).select(
-        "key", "words", "position", folded(F.col("written")).alias("word"))
+    postings = docs.select("key", "words", F.posexplode("words").alias("position", "word"))
     first = F.greatest(F.col("position") - reach, F.lit(0))
     return postings.join(_small(words), "word", "left_semi").select(
         "word", "key", "position",
-        F.transform(F.slice("words", first + 1, F.col("position") - first + window), folded).alias("around"),
+        F.slice("words", first + 1, F.col("position") - first + window).alias("around"),
         (F.col("position") - first).alias("center"))
 
 
@@ -134,7 +129,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     and contaminated.  Null and wordless texts have no hits.
     """
     worded = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("key"), words_of(F.col("text")).alias("words"))
-    items = benchmark.select("item_id", F.transform(words_of(F.col("text")), folded).alias("words"))
+    items = benchmark.select("item_id", words_of(F.col("text")).alias("words"))
     places = store(anchors(worded, items, window), "benchmark_anchors")
     postings = store(index(worded, places.select("word").distinct(), window), "benchmark_postings")
     found = (phrase_matches(postings, places, window).groupBy("key")
