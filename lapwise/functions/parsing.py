@@ -41,11 +41,11 @@ def parse_decimal(c) -> Column:
 
     Anything that is not such a number (``NaN``, ``inf``, ``1:02.345``,
     ``18,234``, non-ASCII digits, ...) and any number too large to be finite
-    gives NULL.  One pattern check guards the cast, which itself ignores the
-    surrounding whitespace.
+    gives NULL.  The cast ignores surrounding whitespace; what still fails it, such
+    as a trailing control character, is NULL as well.
     """
     c = _col(c)
-    value = F.when(c.rlike(DECIMAL_PATTERN), c.cast("double"))
+    value = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
     return F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
 
 

@@ -242,7 +242,7 @@ def rider_session_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports
 
 def rider_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rider report pages, written as one output per rider, in one folder per session."""
+    """Rider report pages, written as one record per rider, in one folder per session."""
     pages = reports.rider_report(_report(spark, data_dir))
     path = new_run_dir(spark, "rider_reports")
     reports.write_rider_reports(pages, path)
@@ -266,7 +266,7 @@ def unregistered_transponders(spark: SparkSession, data_dir: str) -> DataFrame:
 def transponder_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register unnamed riders into a stored copy of the registry and return the registry after it."""
     path = new_run_dir(spark, "registry")
-    materialize(_names(spark, data_dir), path)
+    materialize(tables.read_registry(spark, tables.table_path(data_dir, "transponder_names")), path)
     stored = tables.read_registry(spark, path)
     updated = registry.register_transponders(_passings(spark, data_dir), stored)
     added = materialize(updated.where(F.col("is_new")), f"{path}-added")
@@ -297,9 +297,9 @@ def unpivot_timing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def timing_record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def timing_record_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Land the wide timing export as headed 7-field CSV files and return the landed records."""
-    path = new_run_dir(spark, "timing_ingest")
+    path = path or new_run_dir(spark, "timing_ingest")
     stream = tables.stream_table(spark, data_dir, "timing_records", tables.TIMING_RECORDS_SCHEMA)
     return ingest.timing_record_ingest(
         stream, f"{path}/landing", f"{path}/records", f"{path}/checkpoint"
@@ -318,51 +318,51 @@ def approx_event_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_event_riders(_passings(spark, data_dir))
 
 
-# Streams
+# Streams: each keeps its state under ``path`` and resumes there; without one it starts afresh.
 
 def _passing_stream(spark, data_dir):
     return tables.stream_table(spark, data_dir, "passings", tables.PASSINGS_SCHEMA)
 
 
-def passing_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def passing_log_merge(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Stream passings into a durable log and return the last-arrival-wins log."""
-    path = new_run_dir(spark, "passing_log")
+    path = path or new_run_dir(spark, "passing_log")
     merged = passing_log.merge_passing_stream(
         _passing_stream(spark, data_dir), f"{path}/log", f"{path}/checkpoint"
     )
     return merged.select(*passing_log.LOG_COLUMNS)
 
 
-def stream_running_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = new_run_dir(spark, "running_extremes")
+def stream_running_extremes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    path = path or new_run_dir(spark, "running_extremes")
     return running.running_extremes(
         _passing_stream(spark, data_dir), f"{path}/extremes", f"{path}/checkpoint"
     )
 
 
-def stream_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = new_run_dir(spark, "running_average")
+def stream_running_average(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    path = path or new_run_dir(spark, "running_average")
     return running.running_average(
         _passing_stream(spark, data_dir), f"{path}/log", f"{path}/averages", f"{path}/checkpoint"
     )
 
 
-def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = new_run_dir(spark, "landed_records")
+def stream_dedup_records(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    path = path or new_run_dir(spark, "landed_records")
     stream = tables.stream_table(spark, data_dir, "landed_passings", tables.LANDED_SCHEMA)
     return records.distinct_records(stream, f"{path}/records", f"{path}/checkpoint")
 
 
-def stream_new_transponders(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = new_run_dir(spark, "new_transponders")
+def stream_new_transponders(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    path = path or new_run_dir(spark, "new_transponders")
     return stream_registry.new_transponders(
         _passing_stream(spark, data_dir), _names(spark, data_dir), f"{path}/additions",
         f"{path}/checkpoint",
     )
 
 
-def latest_session_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = new_run_dir(spark, "live_board")
+def latest_session_board(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    path = path or new_run_dir(spark, "live_board")
     return board.latest_session_board(
         _passing_stream(spark, data_dir), _names(spark, data_dir), f"{path}/log",
         f"{path}/sessions", f"{path}/boards", f"{path}/checkpoint",

@@ -82,8 +82,8 @@ def session_report(laps: DataFrame) -> DataFrame:
 
 
 def write_rider_reports(reports: DataFrame, path: str) -> None:
-    """One JSON output per rider, in one folder per session."""
-    reports.write.mode("errorifexists").partitionBy("session", "transponder_id").json(path)
+    """One JSON record per rider, in one folder per session."""
+    reports.write.mode("errorifexists").partitionBy("session").json(path)
 
 
 def write_session_reports(reports: DataFrame, path: str) -> None:

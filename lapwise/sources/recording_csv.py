@@ -27,10 +27,10 @@ NUMERIC = {"utc_timestamp", "lap_time", "lap_speed"}
 
 
 def _field_pattern(delimiter: str) -> str:
-    # A field is either a double-quoted run (with "" for a literal quote) or
-    # anything up to the next delimiter; each match starts the line or follows a delimiter.
-    d = "\\" + delimiter
-    return f'(?:^|{d})("(?:[^"]|"")*"|[^{d}]*)'
+    # A field follows a delimiter and is either a double-quoted run (with "" for a literal
+    # quote) or anything up to the next delimiter.  Possessive repeats never backtrack, so
+    # that a quoted field may have any length.
+    return f'{delimiter}("(?:[^"]++|"")*+"|[^{delimiter}]*)'
 
 
 def _unquote(field: Column) -> Column:
@@ -44,6 +44,8 @@ def split_fields(line, delimiter) -> Column:
     """The fields of a CSV line, quotes removed, for a ``,`` or ``;`` delimiter column."""
     line = F.col(line) if isinstance(line, str) else line
     delimiter = F.col(delimiter) if isinstance(delimiter, str) else delimiter
+    # With a delimiter in front, an empty first field is found like any other.
+    line = F.concat(delimiter, line)
     raw = F.when(
         delimiter == F.lit(";"), F.regexp_extract_all(line, F.lit(_field_pattern(";")), 1)
     ).otherwise(F.regexp_extract_all(line, F.lit(_field_pattern(",")), 1))

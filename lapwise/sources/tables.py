@@ -75,21 +75,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when its files yield fewer partitions than that.
-
-    A large table arrives in many file splits and is left as it is; a table
-    stored as a handful of unsplittable files would otherwise run its whole
-    first stage (parsing and map-side aggregation) in a handful of tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spread(spark.read.schema(schema).parquet(table_path(data_dir, name)))
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def read_passings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,19 +113,27 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _locate(spark, path)
     return fs.exists(hpath)
 
 
+def _locate(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a stream: every new file of it in the folder is a new arrival."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    """A stored table read as a stream: every new file of it is a new arrival.
+
+    The table may be a folder of part files or a single file.
+    """
+    path = table_path(data_dir, name)
+    fs, hpath = _locate(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return stream_folder(spark, path, schema, max_files_per_trigger)
+    # A stream starts from a folder or a pattern, so a single file is named by a pattern that only it matches.
+    return stream_folder(spark, f"{path}*", schema, max_files_per_trigger)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType,

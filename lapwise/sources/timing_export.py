@@ -33,13 +33,13 @@ def unpivot_timing_records(records: DataFrame) -> DataFrame:
     )
 
 
-def canonical_passings(records: DataFrame, start_ms: int = INGEST_WINDOW_START_MS,
-                       end_ms: int = INGEST_WINDOW_END_MS,
-                       event_name: str = POLLER_EVENT_NAME) -> DataFrame:
-    """Passings in the 7-field poller form, within [start_ms, end_ms], each distinct record once.
+def first_occurrences(records: DataFrame, start_ms: int = INGEST_WINDOW_START_MS,
+                      end_ms: int = INGEST_WINDOW_END_MS,
+                      event_name: str = POLLER_EVENT_NAME) -> DataFrame:
+    """Distinct 7-field poller records within [start_ms, end_ms], with their first occurrence.
 
     ``loop`` is the record's venue code, as the hosted table's poller writes
-    it; ``device`` keeps the timing loop, taken from the occurrence with the
+    it.  ``first`` holds id, loop_no and device of the occurrence with the
     lowest id, then the lowest loop number.
     """
     cells = unpivot_timing_records(records).where(F.col("rtc_ms").between(start_ms, end_ms))
@@ -53,10 +53,20 @@ def canonical_passings(records: DataFrame, start_ms: int = INGEST_WINDOW_START_M
         F.lit("").alias("tracked_rider"),
         "device", "id", "loop_no",
     )
-    return rows.groupBy(*RECORD_FIELDS).agg(
-        F.min_by("device", F.struct("id", "loop_no")).alias("device")
-    ).select("transponder_id", "loop", "device", "utc_timestamp", "utc_time", "lap_time",
-             "event_name", "tracked_rider")
+    return rows.groupBy(*RECORD_FIELDS).agg(F.min(F.struct("id", "loop_no", "device")).alias("first"))
+
+
+def with_device(occurrences: DataFrame) -> DataFrame:
+    """Records with ``device``, the timing loop of their first occurrence."""
+    return occurrences.select("transponder_id", "loop", F.col("first.device").alias("device"), "utc_timestamp",
+                              "utc_time", "lap_time", "event_name", "tracked_rider")
+
+
+def canonical_passings(records: DataFrame, start_ms: int = INGEST_WINDOW_START_MS,
+                       end_ms: int = INGEST_WINDOW_END_MS,
+                       event_name: str = POLLER_EVENT_NAME) -> DataFrame:
+    """Passings in the 7-field poller form with their device, each distinct record once."""
+    return with_device(first_occurrences(records, start_ms, end_ms, event_name))
 
 
 def _cells_sql(loop_number: bool) -> str:

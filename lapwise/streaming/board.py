@@ -66,11 +66,14 @@ def latest_session_board(stream: DataFrame, names: DataFrame, log_path: str, ses
                                               boards_path),
         checkpoint,
     )
-    return read_board(stream.sparkSession, boards_path)
+    return read_board(stream.sparkSession, sessions_path, boards_path)
 
 
-def read_board(spark, boards_path: str) -> DataFrame:
-    """The board written by the latest batch."""
+def read_board(spark, sessions_path: str, boards_path: str) -> DataFrame:
+    """The board written by the latest batch; empty if the newest session has no registered rider.
+
+    An empty board leaves no row, so the latest batch is found from the session summaries.
+    """
     boards = read_batches(spark, boards_path, BOARD_SCHEMA)
-    last = boards.agg(F.max("batch_id").alias("batch_id"))
+    last = read_batches(spark, sessions_path, SESSIONS_SCHEMA).agg(F.max("batch_id").alias("batch_id"))
     return boards.join(last, "batch_id", "left_semi").drop("batch_id")

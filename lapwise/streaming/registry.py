@@ -16,19 +16,15 @@ ADDITIONS_SCHEMA = StructType([
 
 
 def register_batch(batch: DataFrame, batch_id: int, names: DataFrame, additions_path: str) -> None:
-    """Add the batch's unregistered transponders to the registry additions, once each.
+    """Record the batch's transponders that the registry lacks, with their smallest seq.
 
-    The registry as it stood before this batch is the base registry plus the
-    additions of earlier batches, so a retried batch computes the same rows
-    and existing ids are never renamed.
+    A name depends on the id alone, so an id that several batches record has
+    one name, and a retried batch writes the same rows.
     """
-    spark = batch.sparkSession
-    earlier = read_batches(spark, additions_path, ADDITIONS_SCHEMA, before=batch_id)
-    known = names.select("transponder_id").unionByName(earlier.select("transponder_id"))
     fresh = (
         batch.where(~is_blank("transponder_id"))
         .groupBy("transponder_id").agg(F.min("seq").alias("first_seq"))
-        .join(known, "transponder_id", "left_anti")
+        .join(names.select("transponder_id"), "transponder_id", "left_anti")
         .withColumn("name", pseudonym("transponder_id"))
     )
     write_batch(fresh, additions_path, batch_id)
@@ -42,7 +38,8 @@ def new_transponders(stream: DataFrame, names: DataFrame, additions_path: str,
         lambda batch, batch_id: register_batch(batch, batch_id, names, additions_path),
         checkpoint,
     )
-    return read_batches(stream.sparkSession, additions_path, ADDITIONS_SCHEMA).drop("batch_id")
+    return read_batches(stream.sparkSession, additions_path, ADDITIONS_SCHEMA).groupBy("transponder_id").agg(
+        F.min("first_seq").alias("first_seq"), F.first("name").alias("name"))
 
 
 def stored_registry(names: DataFrame, additions: DataFrame) -> DataFrame:

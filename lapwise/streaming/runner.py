@@ -32,9 +32,11 @@ def run_to_end(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], ch
     start(stream, on_batch, checkpoint, output_mode).awaitTermination()
 
 
-def run_for(query: StreamingQuery, duration_s: float) -> None:
-    """Let a triggered stream run for ``duration_s`` seconds, then stop it."""
-    if not query.awaitTermination(duration_s):
+def run_for(query: StreamingQuery, duration_s: float | None) -> None:
+    """Let a triggered stream run for ``duration_s`` seconds, then stop it; without a duration, until it is stopped."""
+    if duration_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(duration_s):
         query.stop()
 
 
