@@ -22,8 +22,8 @@ CENTROIDS = 4
 ROUNDS = 10
 # About this many texts per language fit the centroids; document frequencies come from all labelled texts.
 SAMPLE_PER_LANGUAGE = 1000
-# Cosine below which a text belongs to no learned language.  Even five-word texts reach twice as much.
-MIN_COSINE = 0.05
+# Cosine below which a text belongs to no learned language.  Texts of two or three words reach at least 0.05.
+MIN_COSINE = 0.02
 UNKNOWN = "und"
 
 _FOLD = np.arange(256, dtype=np.uint8)
