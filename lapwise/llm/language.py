@@ -4,9 +4,12 @@ A text becomes a normalised TF-IDF vector of its letter trigrams, hashed into
 ``DIMENSIONS`` cells.  Each language has several centroids, found by spherical
 k-means, so that registers and genres of a language need not share one mean.
 A text gets the language of the centroid with the highest cosine; texts far
-from every centroid are rejected.
+from every centroid are rejected.  How far is too far is learned for each
+language from labelled texts and their excerpts, by length, because the cosine
+of a short text is low in any language.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +25,17 @@ CENTROIDS = 4
 ROUNDS = 10
 # About this many texts per language fit the centroids; document frequencies come from all labelled texts.
 SAMPLE_PER_LANGUAGE = 1000
-# Cosine below which a text belongs to no learned language.  Texts of two or three words reach at least 0.05.
-MIN_COSINE = 0.02
+# Lengths are told apart by the power of two of the distinct trigram cells in a text.
+LENGTHS = DIMENSIONS.bit_length() + 1
+# This share of the labelled texts counts as odd: no centroid is kept for them, and they may lie farther from the
+# centroids than the rejection distance, before SLACK is given.
+OUTLIERS = 0.01
+# New texts may have this share of the cosine that labelled texts of their length reach.
+SLACK = 0.7
+# All words of a text with fewer distinct trigrams than this may be new to its language, so it is too far away only if
+# it shares next to nothing, below this cosine.
+SHORT_TRIGRAMS = 32
+SHORT_COSINE = 0.02
 UNKNOWN = "und"
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -47,7 +59,11 @@ def vectors(texts, idf: np.ndarray) -> np.ndarray:
 
 
 def cluster(points: np.ndarray, centroids: int, rounds: int = ROUNDS) -> np.ndarray:
-    """Spherical k-means: the unit-length centroids of unit-length rows.  Starts from rows far from each other."""
+    """Spherical k-means: the unit-length centroids of unit-length rows.  Starts from rows far from each other.
+
+    Centroids of a few odd rows are left out: a text in another language that
+    was labelled by mistake must not stand for the language.
+    """
     centers = points[:1]
     while len(centers) < min(centroids, len(points)):
         centers = np.vstack([centers, points[np.argmin((points @ centers.T).max(1))]])
@@ -56,16 +72,58 @@ def cluster(points: np.ndarray, centroids: int, rounds: int = ROUNDS) -> np.ndar
         means = np.stack([points[nearest == c].sum(0) if (nearest == c).any() else centers[c]
                           for c in range(len(centers))])
         centers = means / np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-9)
-    return centers
+    held = np.bincount(np.argmax(points @ centers.T, axis=1), minlength=len(centers))
+    return centers[held > OUTLIERS * len(points)]
+
+
+def length_class(rows: np.ndarray) -> np.ndarray:
+    """The length of each text, given its vector: 0 without trigrams, then one more for each doubling."""
+    return np.frexp(np.count_nonzero(rows, axis=1))[1]
+
+
+def excerpts(data: bytes) -> list[bytes]:
+    """A text and pieces of 1, 2, 4, ... of its words, each from another place."""
+    words = data.split()
+    sizes = [1 << k for k in range(len(words).bit_length()) if 1 << k < len(words)]
+    return [data, *[b" ".join(words[at:at + size]) for size in sizes for at in [zlib.crc32(data, size) % (len(words) - size + 1)]]]
+
+
+def least_cosines(texts: list[bytes], points: np.ndarray, centers: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """For each length, the cosine to the nearest of a language's centroids below which a text is too far away.
+
+    ``points`` are the vectors of ``texts``, which gave the ``centers``.  Each
+    text is compared as if it had not been among them, so that few texts do not
+    look closer to their centroids than new ones will be.
+    """
+    own = np.argmax(points @ centers.T, axis=1)
+    sums = np.stack([points[own == c].sum(0) for c in range(len(centers))])
+    seen = []
+    for i, data in enumerate(texts):
+        others = sums.copy()
+        others[own[i]] -= points[i]
+        norms = np.linalg.norm(others, axis=1)
+        pieces = vectors(excerpts(data), idf)
+        cosines = np.where(norms > 1e-3, pieces @ others.T / np.maximum(norms, 1e-3), -1.0)
+        seen.append(np.column_stack([length_class(pieces), cosines.max(1)]))
+    length, cosine = np.concatenate(seen).T
+    least = np.zeros(LENGTHS, dtype=np.float32)
+    for n in range(1, LENGTHS):
+        found = cosine[(length == n) & (cosine >= 0)]
+        # Few texts say little about the farthest one.  Longer texts come closer, so a shorter length's bound is safe.
+        least[n] = np.quantile(found, OUTLIERS) * SLACK * (1 - len(found) ** -0.5) if len(found) > 1 else least[n - 1]
+    short = SHORT_TRIGRAMS.bit_length()
+    least[:short] = np.minimum(least[:short], SHORT_COSINE)
+    return least
 
 
 @dataclass
 class LanguageModel:
-    """Inverse document frequencies and the centroids with their languages."""
+    """Inverse document frequencies and the centroids with their languages and least cosines by length."""
 
     idf: np.ndarray
     languages: list[str]
     centroids: np.ndarray
+    least: np.ndarray
 
 
 def has_letter(text: Column) -> Column:
@@ -92,7 +150,8 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
     counted = counted.groupBy("lang", "cell").agg(F.sum("docs").alias("docs")).toPandas()
     sizes = counted[counted["cell"] == DIMENSIONS].set_index("lang")["docs"].to_dict()
     if not sizes:
-        return LanguageModel(np.ones(DIMENSIONS), [], np.zeros((0, DIMENSIONS), dtype=np.float32))
+        return LanguageModel(np.ones(DIMENSIONS), [], np.zeros((0, DIMENSIONS), dtype=np.float32),
+                             np.zeros((0, LENGTHS), dtype=np.float32))
     frequency = counted.groupby("cell")["docs"].sum().reindex(range(DIMENSIONS), fill_value=0).to_numpy()
     idf = (np.log((1 + sum(sizes.values())) / (1 + frequency)) + 0.1).astype(np.float32)
 
@@ -100,37 +159,44 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
     sample = labelled.where(stable_fraction(F.col("data")) < share[F.col("lang")])
 
     def centers(group: pd.DataFrame) -> pd.DataFrame:
-        found = cluster(vectors(group.sort_values("data")["data"].tolist(), idf), centroids)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(found)})
+        texts = group.sort_values("data")["data"].tolist()
+        points = vectors(texts, idf)
+        found = cluster(points, centroids)
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(found),
+                             "least": [least_cosines(texts, points, found, idf)] * len(found)})
 
-    rows = sample.groupBy("lang").applyInPandas(centers, "lang string, centroid array<float>").toPandas()
+    rows = sample.groupBy("lang").applyInPandas(centers, "lang string, centroid array<float>, least array<float>").toPandas()
     rows = rows.sort_values("lang", kind="stable")
-    return LanguageModel(idf, rows["lang"].tolist(), np.array(rows["centroid"].tolist(), dtype=np.float32))
+    return LanguageModel(idf, rows["lang"].tolist(), np.array(rows["centroid"].tolist(), dtype=np.float32),
+                         np.array(rows["least"].tolist(), dtype=np.float32))
 
 
-def predict(text: Column, model: LanguageModel, min_cosine: float = MIN_COSINE) -> Column:
+def predict(text: Column, model: LanguageModel) -> Column:
     """A struct (lang, score, rejected) for each text.
 
     ``lang`` is the nearest centroid's language and ``score`` its cosine.
-    ``rejected`` is true where the cosine is below ``min_cosine``.  Null texts
-    and texts without a letter have language ``und``, score 0, and are rejected.
+    ``rejected`` is true for texts that are too far from every centroid for
+    their length.  Null texts and texts without a letter have language ``und``,
+    score 0, and are rejected.
     """
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, far boolean")
     def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
             best = np.full(len(batch), len(names) - 1)
-            score = np.zeros(len(batch))
+            score, far = np.zeros(len(batch)), np.ones(len(batch), dtype=bool)
             for at in range(0, len(batch) if len(names) > 1 else 0, 256):
-                cosines = vectors(batch.iloc[at:at + 256].tolist(), model.idf) @ model.centroids.T
+                rows = vectors(batch.iloc[at:at + 256].tolist(), model.idf)
+                cosines = rows @ model.centroids.T
                 best[at:at + 256], score[at:at + 256] = cosines.argmax(1), cosines.max(1)
-            yield pd.DataFrame({"lang": names[best], "score": np.clip(score, 0.0, 1.0)})
+                far[at:at + 256] = cosines.max(1) < model.least[cosines.argmax(1), length_class(rows)]
+            yield pd.DataFrame({"lang": names[best], "score": np.clip(score, 0.0, 1.0), "far": far})
 
     found = nearest(text.cast("binary"))
     lettered = has_letter(text)
     return F.struct(F.when(lettered, found["lang"]).otherwise(UNKNOWN).alias("lang"),
                     F.when(lettered, found["score"]).otherwise(0.0).alias("score"),
-                    (~lettered | (found["score"] < min_cosine)).alias("rejected"))
+                    (~lettered | found["far"]).alias("rejected"))
 
 
 def teachers(docs: DataFrame) -> DataFrame:

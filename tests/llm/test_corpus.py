@@ -149,6 +149,17 @@ def test_languages(docs, rows, nothing):
     assert untaught.where("p.lang != 'und' or not p.rejected").count() == 0
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark, data_root):
+    prose = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("length(text) > 200").select("text", "lang")
+    model = language.fit(prose.where("lang != 'es'"))
+    start = F.regexp_extract("text", r"^\s*(\S+\s+\S+\s+\S+)", 1)
+    found = {r.foreign: r for r in prose.groupBy((F.col("lang") == "es").alias("foreign")).agg(
+        F.avg(language.predict(F.col("text"), model)["rejected"].cast("int")).alias("whole"),
+        F.avg(language.predict(start, model)["rejected"].cast("int")).alias("short")).collect()}
+    assert found[True].whole > 0.95
+    assert found[False].whole < 0.01 and found[False].short < 0.02
+
+
 def test_quality(spark, docs, rows, nothing):
     shouted = [(1000 + i, (r[1] or "x").upper() + "!!", *r[2:]) for i, r in enumerate(rows)]
     both = docs.unionByName(spark.createDataFrame(shouted, SCHEMA))
