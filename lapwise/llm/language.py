@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapwise.llm.corpus import held_out, read, stable_fraction
@@ -23,7 +23,7 @@ from lapwise.llm.corpus import held_out, read, stable_fraction
 DIMENSIONS = 4096
 CENTROIDS = 4
 ROUNDS = 10
-# About this many texts per language fit the centroids; document frequencies come from all labelled texts.
+# At most this many distinct texts per language fit the centroids; document frequencies come from all labelled texts.
 SAMPLE_PER_LANGUAGE = 1000
 # Lengths are told apart by the power of two of the distinct trigram cells in a text.
 LENGTHS = DIMENSIONS.bit_length() + 1
@@ -130,6 +130,20 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
+def distinct_sample(labelled: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` different texts of each language (lang, data), and at least one; chosen by hash, copies count once."""
+    placed = labelled.withColumn("place", stable_fraction(F.col("data")))
+    # Places are uniform, so a range for twice the wanted number holds enough texts; only those are compared and ranked.
+    ranges = (placed.select("lang", "place").distinct().groupBy("lang")
+              .agg(F.greatest(F.min("place"), F.lit(2.0 * most) / F.count("*")).alias("end")).collect())
+    if not ranges:
+        return labelled.limit(0)
+    end = F.create_map(*[F.lit(x) for r in ranges for x in (r["lang"], r["end"])])
+    order = Window.partitionBy("lang").orderBy("place", "data")
+    return (placed.where(F.col("place") <= end[F.col("lang")]).distinct()
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("lang", "data"))
+
+
 def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
         centroids: int = CENTROIDS) -> LanguageModel:
     """Learn the languages of ``labelled`` (text, lang).  Rows without a language or a letter teach nothing."""
@@ -155,8 +169,7 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
     frequency = counted.groupby("cell")["docs"].sum().reindex(range(DIMENSIONS), fill_value=0).to_numpy()
     idf = (np.log((1 + sum(sizes.values())) / (1 + frequency)) + 0.1).astype(np.float32)
 
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, sample_per_language / n)])
-    sample = labelled.where(stable_fraction(F.col("data")) < share[F.col("lang")])
+    sample = distinct_sample(labelled, sample_per_language)
 
     def centers(group: pd.DataFrame) -> pd.DataFrame:
         texts = group.sort_values("data")["data"].tolist()

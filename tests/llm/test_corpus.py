@@ -160,6 +160,17 @@ def test_texts_in_an_unlearned_language_are_rejected(spark, data_root):
     assert found[False].whole < 0.01 and found[False].short < 0.02
 
 
+def test_copies_neither_fill_nor_empty_the_language_sample(spark):
+    copied = [(lang, f"{lang} text {i % 3}") for lang in ("aa", "bb", "cc", "dd") for i in range(60)]
+    many = [("ee", f"ee text {i}") for i in range(50)] + [("ee", "ee text 7")] * 200
+    labelled = spark.createDataFrame(copied + many, "lang string, text string")
+    for most in (1, 5):
+        sample = language.distinct_sample(labelled.select("lang", F.col("text").cast("binary").alias("data")), most).collect()
+        assert len(set(sample)) == len(sample)
+        assert Counter(r.lang for r in sample) == {lang: min(3, most) for lang in ("aa", "bb", "cc", "dd")} | {"ee": most}
+    assert set(language.fit(labelled, sample_per_language=5).languages) == {"aa", "bb", "cc", "dd", "ee"}
+
+
 def test_quality(spark, docs, rows, nothing):
     shouted = [(1000 + i, (r[1] or "x").upper() + "!!", *r[2:]) for i, r in enumerate(rows)]
     both = docs.unionByName(spark.createDataFrame(shouted, SCHEMA))
