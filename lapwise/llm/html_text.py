@@ -2,9 +2,10 @@
 
 A page becomes a sequence of tokens.  Words score positive and tags negative,
 and the run of tokens with the highest sum is the main content.  The weights of
-tags come from labelled pages: a tag that never stands inside main content
-costs so much that the best run does not cross it.  Words inside elements that
-never hold content, such as menus and adverts, score negative as well.
+tags come from labelled pages: the edges of an article cost so much that the
+best run seldom crosses them.  Tags inside an article cost nothing, nor do
+inline tags inside a paragraph.  Elements that never hold content, such as menus
+and adverts, score nothing and are left out of the text.
 """
 
 import html
@@ -36,6 +37,10 @@ INLINE_ELEMENTS = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
     "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+# Outside articles, inline tags within these cost nothing, and list tags cost at most LIST_COST.
+PROSE_ELEMENTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption"}
+LIST_ELEMENTS = {"ul", "ol", "li", "dl", "dt", "dd"}
+LIST_COST = 0.2
 VOID_ELEMENTS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that a new paragraph, item, cell or row closes when the page leaves them open.
 SELF_CLOSING = {"p", "li", "dt", "dd", "td", "th", "tr", "option"}
@@ -65,6 +70,7 @@ class Block:
     tag: str = ""
     furniture: bool = False
     in_article: bool = False
+    in_prose: bool = False
     names: frozenset[str] = frozenset()
 
 
@@ -94,7 +100,9 @@ def tokens(page: str, furniture_names: frozenset[str] | set[str]) -> Iterator[Bl
         tag = (found["name"] or "").lower()
         if not tag:
             continue
+        around = open_elements
         if found["close"]:
+            around = open_elements[:]
             depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i].tag == tag), None)
             inside = any(e.tag == "article" for e in open_elements)
             if depth is not None:
@@ -109,7 +117,9 @@ def tokens(page: str, furniture_names: frozenset[str] | set[str]) -> Iterator[Bl
                 # The heading of an article may stand in a header of its own.
                 by_tag = tag in FURNITURE_ELEMENTS and not (tag == "header" and inside)
                 open_elements.append(Element(tag, names, by_tag or bool(names & furniture_names)))
-        yield Block(None, tag=("/" if found["close"] else "") + tag, in_article=inside and tag != "article")
+        holder = next((e.tag for e in reversed(around) if e.tag not in INLINE_ELEMENTS), "")
+        yield Block(None, tag=("/" if found["close"] else "") + tag, furniture=any(e.furniture for e in around),
+                    in_article=inside and tag != "article", in_prose=holder in PROSE_ELEMENTS)
     yield from text(page[at:])
 
 
@@ -125,28 +135,42 @@ def occurrences(page: str) -> Iterator[tuple[str, str, bool, int]]:
 
 
 def learn_weights(counts: dict[tuple[str, str, bool], int]) -> Weights:
-    """Weights from summed ``occurrences``: a tag costs the more, the less often it stands inside main content."""
+    """Weights from summed ``occurrences``: a tag costs the more, the less often it stands inside main content.
+
+    A tag without any example inside an article may still be used in others, so
+    it costs no more than an unseen one; only the edges of articles do.
+    """
     def count(kind: str, name: str, inside: bool) -> int:
         return counts.get((kind, name, inside), 0)
 
     odds = (count("words", "", True) + 1) / (count("words", "", False) + 1)
     tags = {name: float(np.clip(np.log((count("tag", name, False) * odds + 1) / (count("tag", name, True) + 1)), 0.05, 10))
             for kind, name, _ in counts if kind == "tag"}
+    tags = {name: cost if count("tag", name, True) or name.lstrip("/") == "article" else min(cost, Weights.unseen)
+            for name, cost in tags.items()}
     outside = {name for kind, name, _ in counts
                if kind == "name" and count("name", name, False) >= 20 and not count("name", name, True)}
     return Weights(tags, frozenset(outside))
 
 
+def tag_cost(block: Block, weights: Weights) -> float:
+    """What a tag takes from the sum of a run that crosses it."""
+    name = block.tag.lstrip("/")
+    if block.furniture or block.in_article or (block.in_prose and name in INLINE_ELEMENTS):
+        return 0.0
+    cost = weights.tags.get(block.tag, weights.unseen)
+    return min(cost, LIST_COST) if name in LIST_ELEMENTS else cost
+
+
 def extract(page: str | None, weights: Weights) -> str:
     """The main text of one page: blocks in page order, joined by one space."""
     blocks = list(tokens(page or "", FURNITURE_NAMES | weights.furniture))
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
     for i, block in enumerate(blocks):
         if block.text is None:
-            total -= weights.tags.get(block.tag, weights.unseen)
-        else:
-            size = len(block.text.split())
-            total += -size if block.furniture else size
+            total -= tag_cost(block, weights)
+        elif not block.furniture:
+            total += len(block.text.split())
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

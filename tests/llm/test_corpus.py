@@ -223,6 +223,26 @@ def test_main_text(spark):
     assert [r[0] for r in texts] == ["One & two Three four five six", "", "", "plain <words", "", ""]
 
 
+def learned_weights():
+    """Weights of pages that have links, lists and divs only outside their article."""
+    page = ("<body><nav><ul><li><a href='/'>Home</a></li><li><a href='/b'>News</a></li></ul></nav><div class='ad'>Buy now</div>"
+            "<article><h1>Title of it</h1><p>" + "some words of text " * 30 + "</p></article><footer>us</footer></body>")
+    counts = Counter()
+    for kind, name, inside, count in html_text.occurrences(page):
+        counts[kind, name, inside] += 200 * count
+    return html_text.learn_weights(counts)
+
+
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_main_text_keeps_links_lists_and_text_around_adverts(element):
+    content = ("<h1>Short title</h1><p>Opening words with <a href='/x'>one link</a> and more.</p>"
+               "<div class='ad'><p>" + "buy this " * 200 + "</p><a href='/y'>Shop</a></div>"
+               "<div>A part of its own</div><ul><li>Salt</li><li>Two <a href='/z'>eggs</a></li></ul><p>The <a href='/e'>end</a></p>")
+    page = f"<body><nav><ul><li><a href='/'>Home</a></li></ul></nav><{element}>{content}</{element}><footer>us</footer></body>"
+    assert html_text.extract(page, learned_weights()) == (
+        "Short title Opening words with one link and more. A part of its own Salt Two eggs The end")
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, data_root, nothing):
     stages = dict(corpus_pipeline.STAGES)
     folder = f"{data_root}/sf0.001"
