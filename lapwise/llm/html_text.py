@@ -24,7 +24,7 @@ from lapwise.llm.corpus import read, stable_fraction
 # About this many labelled pages give the weights.
 SAMPLE_PAGES = 5000
 
-# Elements whose content is never text, then elements and name parts that mark page furniture.
+# Elements whose content is never text, then elements and whole class names, ids and roles that mark page furniture.
 RAW_ELEMENTS = ("script", "style", "noscript", "template", "svg", "iframe", "textarea", "title")
 FURNITURE_ELEMENTS = {"nav", "aside", "form", "footer", "header", "head", "button", "select", "menu", "dialog"}
 FURNITURE_NAMES = {
@@ -32,7 +32,14 @@ FURNITURE_NAMES = {
     "cookie", "cookies", "disclaimer", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
     "notices", "popup", "promo", "related", "replies", "respond", "share", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "widget",
+    "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "comment-form", "comment-list", "comments-area", "comments-section",
+    "cookie-banner", "cookie-consent", "cookie-notice", "footer-widgets", "left-sidebar", "main-menu", "main-nav",
+    "main-navigation", "nav-bar", "nav-links", "nav-menu", "newsletter-signup", "page-footer", "related-articles",
+    "related-posts", "right-sidebar", "share-buttons", "sidebar-left", "sidebar-right", "site-footer", "site-header",
+    "site-nav", "site-navigation", "social-links", "social-share", "widget-area",
 }
+# Names on these say something about the whole page or its text, such as which parts it has.
+CONTENT_ELEMENTS = {"html", "body", "main", "article"}
 INLINE_ELEMENTS = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
     "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -55,11 +62,12 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 @dataclass
 class Element:
-    """An open element: its tag, the words of its class, id and role, and whether it holds page furniture."""
+    """An element: its tag, its class names, id and role, whether it holds page furniture, and what it stands in."""
 
     tag: str
     names: frozenset[str]
     furniture: bool
+    parent: "Element | None"
 
 
 @dataclass
@@ -84,25 +92,30 @@ class Weights:
 
 
 def tokens(page: str, furniture_names: frozenset[str] | set[str]) -> Iterator[Block]:
-    """The texts and tags of a page in order; malformed markup never fails."""
+    """The texts and tags of a page in order; malformed markup never fails.
+
+    An element around the page's ``main`` or its first article is no furniture,
+    whatever its name.  Later articles may be comments or teasers.
+    """
     open_elements: list[Element] = []
-    at = 0
+    elements: list[Element] = []
+    blocks: list[tuple[Block, Element | None]] = []
+    at, articles = 0, 0
 
-    def text(piece: str) -> Iterator[Block]:
+    def add_text(piece: str) -> None:
         if piece:
             names = frozenset().union(*[e.names for e in open_elements]) if open_elements else frozenset()
-            yield Block(html.unescape(piece), furniture=any(e.furniture for e in open_elements),
-                        in_article=any(e.tag == "article" for e in open_elements), names=names)
+            blocks.append((Block(html.unescape(piece), in_article=any(e.tag == "article" for e in open_elements),
+                                 names=names), open_elements[-1] if open_elements else None))
 
     for found in _MARKUP.finditer(page):
-        yield from text(page[at:found.start()])
+        add_text(page[at:found.start()])
         at = found.end()
         tag = (found["name"] or "").lower()
         if not tag:
             continue
-        around = open_elements
         if found["close"]:
-            around = open_elements[:]
+            around = open_elements[-1] if open_elements else None
             depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i].tag == tag), None)
             inside = any(e.tag == "article" for e in open_elements)
             if depth is not None:
@@ -110,17 +123,31 @@ def tokens(page: str, furniture_names: frozenset[str] | set[str]) -> Iterator[Bl
         else:
             inside = any(e.tag == "article" for e in open_elements)
             names = frozenset(word for m in _NAMES.finditer(found["attributes"])
-                              for word in re.split(r"[^a-z0-9]+", "".join(filter(None, m.groups())).lower()) if word)
+                              for word in "".join(filter(None, m.groups())).lower().split())
             if tag in SELF_CLOSING and open_elements and open_elements[-1].tag == tag:
                 open_elements.pop()
             if tag not in VOID_ELEMENTS and not found["attributes"].endswith("/"):
                 # The heading of an article may stand in a header of its own.
                 by_tag = tag in FURNITURE_ELEMENTS and not (tag == "header" and inside)
-                open_elements.append(Element(tag, names, by_tag or bool(names & furniture_names)))
-        holder = next((e.tag for e in reversed(around) if e.tag not in INLINE_ELEMENTS), "")
-        yield Block(None, tag=("/" if found["close"] else "") + tag, furniture=any(e.furniture for e in around),
-                    in_article=inside and tag != "article", in_prose=holder in PROSE_ELEMENTS)
-    yield from text(page[at:])
+                by_name = tag not in CONTENT_ELEMENTS and bool(names & furniture_names)
+                if tag == "main" or (tag == "article" and not articles):
+                    for element in open_elements:
+                        element.furniture = False
+                articles += tag == "article"
+                elements.append(Element(tag, names, by_tag or by_name, open_elements[-1] if open_elements else None))
+                open_elements.append(elements[-1])
+            around = open_elements[-1] if open_elements else None
+        holder = around
+        while holder and holder.tag in INLINE_ELEMENTS:
+            holder = holder.parent
+        blocks.append((Block(None, tag=("/" if found["close"] else "") + tag, in_article=inside and tag != "article",
+                             in_prose=holder is not None and holder.tag in PROSE_ELEMENTS), around))
+    add_text(page[at:])
+    for element in elements:
+        element.furniture |= element.parent is not None and element.parent.furniture
+    for block, around in blocks:
+        block.furniture = around is not None and around.furniture
+        yield block
 
 
 def occurrences(page: str) -> Iterator[tuple[str, str, bool, int]]:

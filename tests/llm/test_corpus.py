@@ -243,6 +243,18 @@ def test_main_text_keeps_links_lists_and_text_around_adverts(element):
         "Short title Opening words with one link and more. A part of its own Salt Two eggs The end")
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar menu"><article><h2>Head</h2><p>Text of it</p></article></body>',
+    '<body><div class="header-fixed"><div><h2>Head</h2><p>Text of it</p></div></div></body>',
+    '<body><div class="widget"><form><article class="post comments-open"><h2>Head</h2><p>Text of it</p></article></form></div></body>',
+    '<body><main id="navigation"><h2 class="section-header">Head</h2><p>Text of it</p></main></body>',
+    '<body><article><h2>Head</h2><p>Text of it</p></article><div class="comments"><article>I like it very much'
+    + " indeed" * 30 + "</article></div></body>",
+])
+def test_names_around_the_text_do_not_hide_it(page):
+    assert html_text.extract(page, learned_weights()) == "Head Text of it"
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, data_root, nothing):
     stages = dict(corpus_pipeline.STAGES)
     folder = f"{data_root}/sf0.001"
