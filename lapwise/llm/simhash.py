@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.llm.components import connected_components
-from lapwise.llm.corpus import read, store
+from lapwise.llm.corpus import read, row_key, store
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -120,6 +120,14 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     return pairs.mapInPandas(compare, "a long, b long")
 
 
+def grouped_fingerprints(prints: DataFrame, row: Column, max_bits: int) -> DataFrame:
+    """Each distinct fingerprint with its ``component``, which is never null, and ``first``, its smallest ``row``."""
+    smallest = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    roots = connected_components(near_fingerprints(smallest.select("fingerprint"), max_bits))
+    return (smallest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .withColumn("component", F.coalesce("component", "fingerprint")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Assign every document to its near-duplicate group.
 
@@ -132,11 +140,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     prints = store(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")),
                    "fingerprints")
-    smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_fingerprints(smallest.select("fingerprint"), max_bits))
-    grouped = (smallest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-               .withColumn("component", F.coalesce("component", "fingerprint")))
-    named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    grouped = grouped_fingerprints(prints, F.col("doc_id"), max_bits)
+    named = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     classes = grouped.join(named, "component").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -150,8 +155,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without their near-duplicates: of each group, the one with the smallest doc_id stays.
 
-    Groups without any id leave one row between them; repeated ids leave one.
+    Rows with an id come before rows without, and a hash of the text decides
+    between rows of one id, so null and repeated ids cost no other text.
     """
-    kept = (near_duplicates(docs).where("doc_id <=> component_id")
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    key = row_key(F.col("doc_id"), F.col("text"))
+    prints = store(docs.select("doc_id", key.alias("row_key"), fingerprint(F.col("text")).alias("fingerprint")), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    kept = (grouped_fingerprints(prints, row, MAX_BITS).groupBy("component").agg(F.min("first").alias("first"))
+            .select(F.col("first.doc_id").alias("kept_id"), F.col("first.row_key").alias("kept_key")))
+    keyed = docs.withColumn("row_key", key)
+    same = keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed["row_key"] == kept["kept_key"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "row_key"]).drop("row_key")

@@ -70,6 +70,14 @@ def test_near_duplicates_match_all_pairs(docs, rows, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_document_of_each_group_stays_without_usable_ids(spark):
+    texts = [" ".join(random.Random(i).choices(WORDS["en"] + WORDS["de"], k=60)) for i in range(6)]
+    ids = [None, None, None, 7, 7, 8]
+    rows = [(i, t) for i, t in zip(ids, texts)] * 2 + [(9, texts[0]), (None, texts[5]), (7, texts[5])]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(zip([9, None, None, 7, 7, 7], texts))
+
+
 def test_repeated_passages_match_counting_every_window(docs, rows, nothing):
     texts = [(r[1] or "").encode().split() for r in rows]
     counts = Counter(tuple(w[i:i + 35]) for w in texts for i in range(len(w) - 34))
