@@ -33,6 +33,10 @@ PAGE_SIZE = 10
 TOP_FASTEST = 5
 PODIUM_SIZE = 3
 
+# Laps are judged in blocks of this many passings of a session, by the laps so far once there are this many.
+JUDGED_PASSINGS = 500
+MIN_HISTORY_LAPS = 100
+
 # A live session is seeded from this many of its first arrived rows.
 SEED_ROWS = 1000
 

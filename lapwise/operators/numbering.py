@@ -1,0 +1,21 @@
+"""Numbering the rows of large groups in parallel."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def number_rows(df: DataFrame, group: str, slice_of: Column, order: list, name: str) -> DataFrame:
+    """Number each group's rows from 1 by ``order``, with no task holding a whole group.
+
+    ``slice_of`` cuts a group into ranges that follow one another in that
+    order.  Rows are numbered within their slice, and the rows of all earlier
+    slices, counted in a small aggregate, are added.
+    """
+    sliced = df.withColumn("_slice", slice_of)
+    earlier = Window.partitionBy("_group").orderBy("_of_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = (sliced.groupBy(F.col(group).alias("_group"), F.col("_slice").alias("_of_slice")).agg(F.count("*").alias("_rows"))
+              .select("_group", "_of_slice", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    within = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order))
+    return (sliced.withColumn("_within", within)
+            .join(before, F.col(group).eqNullSafe(F.col("_group")) & F.col("_slice").eqNullSafe(F.col("_of_slice")))
+            .select(*df.columns, (F.col("_within") + F.col("_before")).alias(name)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapwise.operators import cleaning, fences, metrics, rankings, registry, series
 from lapwise.plans import reports
 from lapwise.sources import landed, recording_csv, tables, timing_export
-from lapwise.streaming import board, ingest, passing_log, records, running
+from lapwise.streaming import board, history, ingest, passing_log, records, running, snapshot, uploads
 from lapwise.streaming import registry as stream_registry
 from lapwise.workspace import materialize, new_run_dir
 
@@ -367,3 +367,31 @@ def latest_session_board(spark: SparkSession, data_dir: str, path: str | None =
         _passing_stream(spark, data_dir), _names(spark, data_dir), f"{path}/log",
         f"{path}/sessions", f"{path}/boards", f"{path}/checkpoint",
     )
+
+
+def passing_log_upkeep(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stream passings into a log whose pieces are merged as it grows, and return the log as a reader finds it."""
+    path = path or new_run_dir(spark, "log_upkeep")
+    return passing_log.land_stream(_passing_stream(spark, data_dir), f"{path}/log", f"{path}/checkpoint")
+
+
+def leaderboard_snapshot(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    return snapshot.leaderboard_snapshot(
+        _passing_stream(spark, data_dir), _names(spark, data_dir), path or new_run_dir(spark, "snapshots"))
+
+
+def stream_history_fences(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    path = path or new_run_dir(spark, "history_fences")
+    return history.judged_laps(
+        _passing_stream(spark, data_dir), f"{path}/log", f"{path}/judged", f"{path}/checkpoint")
+
+
+def rider_state_merge(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    path = path or new_run_dir(spark, "riders")
+    return history.rider_table(
+        _passing_stream(spark, data_dir), _names(spark, data_dir), f"{path}/log", f"{path}/riders", f"{path}/checkpoint")
+
+
+def uploaded_session_boards(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    stream = tables.stream_table(spark, data_dir, "recording_lines", tables.RECORDING_LINES_SCHEMA)
+    return uploads.uploaded_session_boards(stream, _names(spark, data_dir), path or new_run_dir(spark, "uploads"))

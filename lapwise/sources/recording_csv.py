@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lapwise.config import POLLER_HEADER, RECORDER_HEADER
 from lapwise.functions.parsing import parse_decimal
+from lapwise.sources.tables import PASSINGS_SCHEMA, SOURCE_COLUMNS
 
 # Output column -> header name in the files.
 HEADER_NAMES = {
@@ -116,18 +117,37 @@ def overlong_lines(recording_lines: DataFrame) -> DataFrame:
     )
 
 
+def _header_value(header_name: str) -> Column:
+    """A line's text under a header name; NULL if it is empty or missing or the file lacks the column."""
+    idx = F.array_position(F.col("header_fields"), F.lit(header_name))
+    text = F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
+    return F.when(text != "", text)
+
+
+def _whole_lines(recording_lines: DataFrame) -> DataFrame:
+    return _data_lines(recording_lines).where(F.size("fields") <= F.size("header_fields"))
+
+
+def file_passings(recording_lines: DataFrame) -> DataFrame:
+    """The files' data lines as recorder passings: the file is the recording, the line number the arrival order.
+
+    Over-long lines are left out; missing fields and columns are NULL.
+    """
+    types = {f.name: f.dataType for f in PASSINGS_SCHEMA.fields}
+    values = {c: _header_value(name) for c, name in zip(SOURCE_COLUMNS, RECORDER_HEADER)}
+    return _whole_lines(recording_lines).select(
+        F.col("line_no").alias("seq"), F.col("file_name").alias("recording"),
+        *[(parse_decimal(v) if types[c].typeName() == "double" else v).alias(c) for c, v in values.items()])
+
+
 def parse_recordings(recording_lines: DataFrame) -> DataFrame:
     """Typed passings from every data line with at most as many fields as its header.
 
     Columns are found by header name; missing trailing fields, empty fields
     and columns the file lacks are NULL; numbers parse as ASCII decimals.
     """
-    data = _data_lines(recording_lines).where(F.size("fields") <= F.size("header_fields"))
-
     def value(column: str) -> Column:
-        idx = F.array_position(F.col("header_fields"), F.lit(HEADER_NAMES[column]))
-        text = F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
-        text = F.when(text != "", text)
+        text = _header_value(HEADER_NAMES[column])
         return (parse_decimal(text) if column in NUMERIC else text).alias(column)
 
-    return data.select("file_name", "line_no", *[value(c) for c in HEADER_NAMES])
+    return _whole_lines(recording_lines).select("file_name", "line_no", *[value(c) for c in HEADER_NAMES])

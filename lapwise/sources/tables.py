@@ -122,6 +122,18 @@ def _locate(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def list_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, on any Hadoop-compatible file system."""
+    fs, hpath = _locate(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(hpath) or []]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote."""
+    fs, hpath = _locate(spark, path)
+    fs.delete(hpath, True)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a stream: every new file of it is a new arrival.

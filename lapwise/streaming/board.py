@@ -35,9 +35,7 @@ def refresh_board(batch: DataFrame, batch_id: int, names: DataFrame, log_path: s
     """
     spark = batch.sparkSession
     append_batch(batch, batch_id, log_path)
-    log = read_log(spark, log_path).drop("batch_id")
-    touched = batch.select("recording").distinct()
-    history = log.join(touched, "recording", "left_semi")
+    history = read_log(spark, log_path, batch)
     laps = live_laps(history).groupBy(F.col("session").alias("recording")).agg(
         F.count(F.lit(1)).alias("laps")
     )
@@ -52,7 +50,7 @@ def refresh_board(batch: DataFrame, batch_id: int, names: DataFrame, log_path: s
         F.max_by("recording", "first_seq").alias("recording")
     ).where(F.col("recording").isNotNull())
     board = average_leaderboard(
-        rider_average_lap(live_laps(log.join(newest, "recording", "left_semi")), names), names
+        rider_average_lap(live_laps(read_log(spark, log_path, newest)), names), names
     ).select("session", "position", "transponder_id", "name", "average_lap_time")
     write_batch(board, boards_path, batch_id)
 

@@ -1,36 +1,127 @@
-"""A durable, append-only passing log fed by a stream, with a last-arrival-wins view.
-
-Every micro-batch lands its raw passings under ``batch_id=N/recording=R``; a
-retried batch overwrites its own folder, so it changes nothing.  The merged
-log keeps, per (recording, transponder_id, ts), the row with the highest seq;
-``loop`` is not part of the key, so a correction from another loop replaces
-the earlier row.  The view is an aggregation, so it does not depend on how
-the input was split into batches.
+"""A durable log of stream rows by session, kept in few pieces, with a last-arrival-wins view.
+
+Every micro-batch lands its rows unchanged in a folder of its own, named by the
+batches it holds (``batches=12-12``) and partitioned by session; a retried batch
+overwrites its folder, so it changes nothing.  Upkeep merges every
+``MERGED_PIECES`` folders into one (``batches=8-15``), and every so many of those again,
+so a session never has more than a handful of pieces per power of
+``MERGED_PIECES``.
+
+Spark marks a folder as complete with its last step.  Readers take the complete
+folders that no larger complete one contains.  A merge thus takes effect at one
+moment, an interrupted one has no effect, and each row is found exactly once at
+any time.  Merged folders stay until the next merge, when readers have moved on.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapwise.functions.parsing import blank_to_null, parse_epoch_micros
-from lapwise.sources.tables import PASSINGS_SCHEMA
-from lapwise.streaming.runner import read_batches, run_to_end, write_batch
+from lapwise.sources.tables import PASSINGS_SCHEMA, RECORDING_LINES_SCHEMA, list_files, remove_folder
+from lapwise.streaming.runner import run_to_end
 
 LOG_COLUMNS = ["recording", "transponder_id", "ts", "seq", "loop", "lap_time", "event_name"]
 
+MERGED_PIECES = 8
+# A session's rows are written in files of at most this range of its order column.
+FILE_ROWS = 1_000_000
+# Up to this many sessions are named in a read, so that Spark lists and opens their folders alone.
+NAMED_SESSIONS = 1000
+
+
+@dataclass(frozen=True)
+class LogKind:
+    """What a log holds: its columns, the one that tells sessions apart and the one that orders their rows."""
+
+    schema: StructType
+    session: str
+    order: str
+
+
+PASSINGS = LogKind(PASSINGS_SCHEMA, "recording", "seq")
+LINES = LogKind(RECORDING_LINES_SCHEMA, "file_name", "line_no")
+
+# Folders that this process wrote and has since merged; only these are ever removed.
+_written: set[str] = set()
+_merged: dict[str, list[str]] = {}
+
+
+def _folder(log_path: str, first: int, last: int) -> str:
+    return f"{log_path}/batches={first}-{last}"
+
+
+def _write(rows: DataFrame, folder: str, kind: LogKind) -> None:
+    files = F.floor(F.col(kind.order) / FILE_ROWS)
+    (rows.select(*kind.schema.fieldNames()).repartition(F.col(kind.session), files)
+     .write.mode("overwrite").partitionBy(kind.session).parquet(folder))
+    _written.add(folder)
 
-def append_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
-    """Land one micro-batch of raw passings in the log, partitioned by recording."""
-    write_batch(batch.select(*[f.name for f in PASSINGS_SCHEMA.fields]), log_path, batch_id,
-                partition_by=["recording"])
 
+def pieces(spark: SparkSession, log_path: str) -> list[tuple[int, int]]:
+    """The first and last batch of every folder that readers take, in order."""
+    complete = [tuple(map(int, name.split("/")[-2].removeprefix("batches=").split("-")))
+                for name in list_files(spark, f"{log_path}/batches=*/_SUCCESS")]
+    taken: list[tuple[int, int]] = []
+    for first, last in sorted(complete, key=lambda piece: (piece[0], -piece[1])):
+        if not taken or first > taken[-1][1]:
+            taken.append((first, last))
+    return taken
 
-def read_log(spark: SparkSession, log_path: str, before: int | None = None) -> DataFrame:
-    """Every raw passing landed in the log, with the batch that landed it."""
-    return read_batches(spark, log_path, PASSINGS_SCHEMA, before)
+
+def append_batch(batch: DataFrame, batch_id: int, log_path: str, kind: LogKind = PASSINGS) -> None:
+    """Land one micro-batch in the log, then merge pieces if it completes a run of them."""
+    _write(batch, _folder(log_path, batch_id, batch_id), kind)
+    merge_pieces(batch.sparkSession, batch_id, log_path, kind)
+
+
+def merge_pieces(spark: SparkSession, batch_id: int, log_path: str, kind: LogKind = PASSINGS) -> None:
+    """Merge the runs of pieces that end with ``batch_id``; repeating it changes nothing."""
+    size = MERGED_PIECES
+    outdated = _merged.pop(log_path, []) if (batch_id + 1) % size == 0 else []
+    while (batch_id + 1) % size == 0:
+        span = (batch_id + 1 - size, batch_id)
+        live = pieces(spark, log_path)
+        inside = [piece for piece in live if span[0] <= piece[0] and piece[1] <= span[1]]
+        if inside and inside != [span]:
+            folders = [_folder(log_path, *piece) for piece in inside]
+            _write(_read(spark, log_path, inside, kind), _folder(log_path, *span), kind)
+            _merged.setdefault(log_path, []).extend(folder for folder in folders if folder in _written)
+        size *= MERGED_PIECES
+    for folder in outdated:
+        remove_folder(spark, folder)
+        _written.discard(folder)
+
+
+def _read(spark: SparkSession, log_path: str, taken: list[tuple[int, int]], kind: LogKind) -> DataFrame:
+    if not taken:
+        return spark.createDataFrame([], kind.schema)
+    reader = spark.read.schema(kind.schema).option("basePath", log_path)
+    return reader.parquet(*[_folder(log_path, *piece) for piece in taken]).select(*kind.schema.fieldNames())
+
+
+def read_log(spark: SparkSession, log_path: str, sessions: DataFrame | None = None, kind: LogKind = PASSINGS) -> DataFrame:
+    """Every row landed in the log, or only those of ``sessions`` (a column of them).
+
+    The sessions of one batch are few, so they are named in the filter and
+    Spark reads no other session's files.
+    """
+    log = _read(spark, log_path, pieces(spark, log_path), kind)
+    if sessions is None:
+        return log
+    named = [row[0] for row in sessions.select(kind.session).distinct().limit(NAMED_SESSIONS + 1).collect()]
+    if len(named) > NAMED_SESSIONS:
+        return log.join(sessions.select(kind.session).distinct(), kind.session, "left_semi")
+    return log.where(F.col(kind.session).isin(named))
 
 
 def merged_log(raw: DataFrame) -> DataFrame:
-    """Per (recording, transponder_id, ts) the latest arrival; rows without rider or timestamp are left out."""
+    """Per (recording, transponder_id, ts) the latest arrival; rows without rider or timestamp are left out.
+
+    ``loop`` is not part of the key, so a correction from another loop replaces the earlier row.
+    """
     keyed = raw.select(
         "recording", "seq",
         blank_to_null("transponder_id").alias("transponder_id"),
@@ -45,7 +136,12 @@ def merged_log(raw: DataFrame) -> DataFrame:
     )
 
 
-def merge_passing_stream(stream: DataFrame, log_path: str, checkpoint: str) -> DataFrame:
-    """Land a passing stream in the log until the input is exhausted and return the merged log."""
+def land_stream(stream: DataFrame, log_path: str, checkpoint: str) -> DataFrame:
+    """Land a passing stream in the log until the input is exhausted and return the log as readers find it."""
     run_to_end(stream, lambda batch, batch_id: append_batch(batch, batch_id, log_path), checkpoint)
-    return merged_log(read_log(stream.sparkSession, log_path))
+    return read_log(stream.sparkSession, log_path)
+
+
+def merge_passing_stream(stream: DataFrame, log_path: str, checkpoint: str) -> DataFrame:
+    """Land a passing stream in the log and return its last-arrival-wins view."""
+    return merged_log(land_stream(stream, log_path, checkpoint))

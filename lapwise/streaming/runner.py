@@ -64,6 +64,22 @@ def read_batches(spark: SparkSession, root: str, schema: StructType,
     return df
 
 
+def write_version(rows: DataFrame, touched: DataFrame, root: str, batch_id: int) -> None:
+    """Store a batch's results for the groups in ``touched``, in place of all that earlier batches had for them.
+
+    A touched group without rows has none from now on.
+    """
+    write_batch(rows, f"{root}/rows", batch_id)
+    write_batch(touched.distinct(), f"{root}/touched", batch_id)
+
+
+def read_version(spark: SparkSession, root: str, schema: StructType, group: str, before: int | None = None) -> DataFrame:
+    """For every value of ``group``, the rows written by the latest batch (before ``before``) that touched it."""
+    touched = read_batches(spark, f"{root}/touched", StructType([schema[group]]), before)
+    latest = touched.groupBy(group).agg(F.max("batch_id").alias("batch_id"))
+    return read_batches(spark, f"{root}/rows", schema, before).join(latest, [group, "batch_id"], "left_semi").drop("batch_id")
+
+
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """For every key, the row written by the latest batch."""
     others = [c for c in df.columns if c not in keys]

@@ -74,7 +74,7 @@ def refresh_averages(batch: DataFrame, batch_id: int, log_path: str, out_path: s
         batch.select("recording", blank_to_null("transponder_id").alias("transponder_id"))
         .where(F.col("transponder_id").isNotNull()).distinct()
     )
-    history = read_log(spark, log_path).drop("batch_id")
+    history = read_log(spark, log_path, touched)
     history = history.join(touched, ["recording", "transponder_id"], "left_semi")
     laps = live_laps(history).groupBy("session", "transponder_id").agg(
         F.count(F.lit(1)).alias("laps"), F.avg("lap_time").alias("average_lap_time")
