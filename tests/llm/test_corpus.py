@@ -116,6 +116,27 @@ def test_contamination_matches_every_window(spark, docs, rows, nothing):
     assert contamination.contamination(docs, benchmark.limit(0)).where("n_hit > 0 or contaminated").count() == 0
 
 
+@pytest.mark.parametrize("broadcast", [8 << 20, 0])
+def test_contamination_by_very_long_and_common_items(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(contamination, "BROADCAST_BYTES", broadcast)
+    rng = random.Random(3)
+    long = [rng.choice(WORDS["en"]) + str(rng.randrange(500)) for _ in range(20_000)]
+    docs = spark.createDataFrame([(1, " ".join(long[9_000:9_020] + ["other"] * 30)), (2, "of " * 30_000 + "end"), (3, "clean words"),
+                                  (4, " ".join(long))], "doc_id long, text string")
+    items = spark.createDataFrame([("long", " ".join(long)), ("of", "of")], "item_id string, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, sorted(r["items"])) for r in contamination.contamination(docs, items).collect()}
+    assert found == {1: (50, 20, ["long"]), 2: (30_001, 30_000, ["of"]), 3: (2, 0, []), 4: (20_000, 20_000, ["long"])}
+
+
+def test_proximity_matches_find_reordered_and_changed_passages(spark):
+    item = "seven quiet boats drifted past an empty harbour while grey gulls circled over cold water".split()
+    changed = item[:5] + ["some"] + item[6:11] + ["flew"] + item[12:]
+    texts = ["before " * 9 + " ".join(changed) + " after" * 9, " ".join(item[7:] + item[:7]), " ".join(item[:4] + ["x"] * 40 + item[4:8]), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", " ".join(item)), ("b", "quiet"), ("c", None)], "item_id string, text string")
+    assert {(r.doc_id, r.item_id) for r in contamination.proximity_matches(docs, benchmark).collect()} == {(0, "a"), (1, "a")}
+
+
 def test_mix_comes_near_its_targets(docs, rows, nothing):
     sized, plan = mixing.plan_mix(docs)
     plan = {r.source: r for r in plan.collect()}
