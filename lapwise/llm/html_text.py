@@ -41,7 +41,7 @@ FURNITURE_NAMES = {
 # Names on these say something about the whole page or its text, such as which parts it has.
 CONTENT_ELEMENTS = {"html", "body", "main", "article"}
 INLINE_ELEMENTS = {
-    "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
+    "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q",
     "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 # Outside articles, inline tags within these cost nothing, and list tags cost at most LIST_COST.
@@ -52,22 +52,26 @@ VOID_ELEMENTS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "li
 # Elements that a new paragraph, item, cell or row closes when the page leaves them open.
 SELF_CLOSING = {"p", "li", "dt", "dd", "td", "th", "tr", "option"}
 
+# Quotes enclose a value only after an equals sign; anywhere else they are ordinary characters.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
     rf"|<(?P<raw>{'|'.join(RAW_ELEMENTS)})\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
-    r"""|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:"[^"]*+"|'[^']*+'|[^'">])*+)(?:>|\Z)""",
+    r"""|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
 @dataclass
 class Element:
-    """An element: its tag, its class names, id and role, whether it holds page furniture, and what it stands in."""
+    """An element: its tag, the names on it and around it, whether it holds page furniture, and where it stands."""
 
     tag: str
     names: frozenset[str]
     furniture: bool
     parent: "Element | None"
+    in_article: bool
+    in_prose: bool
+    around_text: bool = False
 
 
 @dataclass
@@ -98,15 +102,43 @@ def tokens(page: str, furniture_names: frozenset[str] | set[str]) -> Iterator[Bl
     whatever its name.  Later articles may be comments or teasers.
     """
     open_elements: list[Element] = []
+    open_tags: Counter[str] = Counter()
     elements: list[Element] = []
     blocks: list[tuple[Block, Element | None]] = []
     at, articles = 0, 0
 
+    def innermost() -> Element | None:
+        return open_elements[-1] if open_elements else None
+
+    def close() -> None:
+        open_tags[open_elements.pop().tag] -= 1
+
     def add_text(piece: str) -> None:
         if piece:
-            names = frozenset().union(*[e.names for e in open_elements]) if open_elements else frozenset()
-            blocks.append((Block(html.unescape(piece), in_article=any(e.tag == "article" for e in open_elements),
-                                 names=names), open_elements[-1] if open_elements else None))
+            around = innermost()
+            blocks.append((Block(html.unescape(piece), in_article=around is not None and around.in_article,
+                                 names=around.names if around else frozenset()), around))
+
+    def add_element(tag: str, attributes: str) -> None:
+        nonlocal articles
+        parent = innermost()
+        inside = parent is not None and parent.in_article
+        names = frozenset(word for m in _NAMES.finditer(attributes) for word in "".join(filter(None, m.groups())).lower().split())
+        # The heading of an article may stand in a header of its own.
+        by_tag = tag in FURNITURE_ELEMENTS and not (tag == "header" and inside)
+        by_name = tag not in CONTENT_ELEMENTS and bool(names & furniture_names)
+        if tag == "main" or (tag == "article" and not articles):
+            holder = parent
+            while holder and not holder.around_text:
+                holder.furniture, holder.around_text = False, True
+                holder = holder.parent
+        articles += tag == "article"
+        if parent and parent.names:
+            names = parent.names | names if names else parent.names
+        in_prose = parent is not None and parent.in_prose if tag in INLINE_ELEMENTS else tag in PROSE_ELEMENTS
+        elements.append(Element(tag, names, by_tag or by_name, parent, inside or tag == "article", in_prose))
+        open_elements.append(elements[-1])
+        open_tags[tag] += 1
 
     for found in _MARKUP.finditer(page):
         add_text(page[at:found.start()])
@@ -114,34 +146,21 @@ def tokens(page: str, furniture_names: frozenset[str] | set[str]) -> Iterator[Bl
         tag = (found["name"] or "").lower()
         if not tag:
             continue
+        around = innermost()
+        inside = around is not None and around.in_article
         if found["close"]:
-            around = open_elements[-1] if open_elements else None
-            depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i].tag == tag), None)
-            inside = any(e.tag == "article" for e in open_elements)
-            if depth is not None:
-                del open_elements[depth:]
+            if open_tags[tag]:
+                while open_elements[-1].tag != tag:
+                    close()
+                close()
         else:
-            inside = any(e.tag == "article" for e in open_elements)
-            names = frozenset(word for m in _NAMES.finditer(found["attributes"])
-                              for word in "".join(filter(None, m.groups())).lower().split())
-            if tag in SELF_CLOSING and open_elements and open_elements[-1].tag == tag:
-                open_elements.pop()
+            if tag in SELF_CLOSING and around and around.tag == tag:
+                close()
             if tag not in VOID_ELEMENTS and not found["attributes"].endswith("/"):
-                # The heading of an article may stand in a header of its own.
-                by_tag = tag in FURNITURE_ELEMENTS and not (tag == "header" and inside)
-                by_name = tag not in CONTENT_ELEMENTS and bool(names & furniture_names)
-                if tag == "main" or (tag == "article" and not articles):
-                    for element in open_elements:
-                        element.furniture = False
-                articles += tag == "article"
-                elements.append(Element(tag, names, by_tag or by_name, open_elements[-1] if open_elements else None))
-                open_elements.append(elements[-1])
-            around = open_elements[-1] if open_elements else None
-        holder = around
-        while holder and holder.tag in INLINE_ELEMENTS:
-            holder = holder.parent
+                add_element(tag, found["attributes"])
+            around = innermost()
         blocks.append((Block(None, tag=("/" if found["close"] else "") + tag, in_article=inside and tag != "article",
-                             in_prose=holder is not None and holder.tag in PROSE_ELEMENTS), around))
+                             in_prose=around is not None and around.in_prose), around))
     add_text(page[at:])
     for element in elements:
         element.furniture |= element.parent is not None and element.parent.furniture

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -284,6 +285,23 @@ def test_names_around_the_text_do_not_hide_it(page):
     assert html_text.extract(page, learned_weights()) == "Head Text of it"
 
 
+@pytest.mark.parametrize("markup, text", [
+    ("<p class=don't>It stays.</p><p>So does 'this'.</p>", "It stays. So does 'this'."),
+    ("<p title='a > b' data-x=\"</p>\">Quoted</p><p title=\"open>End</p>", "Quoted End"),
+    ("<p>foo<img src='x.png'>bar <img>baz</p>", "foobar baz"),
+])
+def test_odd_markup_keeps_the_text(markup, text):
+    for page in (f"<article>{markup}</article>", f"<body>{markup}</body>"):
+        assert html_text.extract(page, learned_weights()) == text
+
+
+def test_time_grows_with_the_page_alone():
+    for tags in ("<font>", "<div class='x'>", "</b><font>", "<main>"):
+        started = time.process_time()
+        assert html_text.extract(f"<p>{'word ' * 9}{tags * 100_000}", learned_weights()) == " ".join(["word"] * 9)
+        assert time.process_time() - started < 20
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, data_root, nothing):
     stages = dict(corpus_pipeline.STAGES)
     folder = f"{data_root}/sf0.001"
