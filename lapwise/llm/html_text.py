@@ -48,6 +48,9 @@ INLINE_ELEMENTS = {
 PROSE_ELEMENTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption"}
 LIST_ELEMENTS = {"ul", "ol", "li", "dl", "dt", "dd"}
 LIST_COST = 0.2
+# An unmarked menu has at least this many links of at most this many words on average.
+MENU_LINKS = 3
+MENU_WORDS = 4
 VOID_ELEMENTS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that a new paragraph, item, cell or row closes when the page leaves them open.
 SELF_CLOSING = {"p", "li", "dt", "dd", "td", "th", "tr", "option"}
@@ -72,6 +75,14 @@ class Element:
     in_article: bool
     in_prose: bool
     around_text: bool = False
+    words: int = 0
+    linked_words: int = 0
+    links: int = 0
+
+    def is_menu(self) -> bool:
+        """Whether it consists of several short links and nothing else; articles may have such lists in their text."""
+        return (self.links >= MENU_LINKS and self.words == self.linked_words <= MENU_WORDS * self.links
+                and not self.in_article and self.tag not in CONTENT_ELEMENTS)
 
 
 @dataclass
@@ -162,7 +173,18 @@ def tokens(page: str, furniture_names: frozenset[str] | set[str]) -> Iterator[Bl
         blocks.append((Block(None, tag=("/" if found["close"] else "") + tag, in_article=inside and tag != "article",
                              in_prose=around is not None and around.in_prose), around))
     add_text(page[at:])
+    for block, around in blocks:
+        if block.text is not None and around:
+            around.words += len(block.text.split())
+    for element in reversed(elements):
+        if element.tag == "a":
+            element.links, element.linked_words = 1, element.words
+        if element.parent:
+            element.parent.words += element.words
+            element.parent.linked_words += element.linked_words
+            element.parent.links += element.links
     for element in elements:
+        element.furniture |= element.is_menu()
         element.furniture |= element.parent is not None and element.parent.furniture
     for block, around in blocks:
         block.furniture = around is not None and around.furniture

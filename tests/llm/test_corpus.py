@@ -295,6 +295,13 @@ def test_odd_markup_keeps_the_text(markup, text):
         assert html_text.extract(page, learned_weights()) == text
 
 
+def test_unmarked_menus_are_left_out():
+    menu = "<div><a href='/'>Home</a> <a href='/n'>All news</a> <a href='/c'>Contact us</a></div>"
+    text = "<div><p>Text that says <a href='/x'>something</a> of its own.</p><ul><li><a href='/s'>One source</a></li></ul></div>"
+    assert html_text.extract(f"<body>{menu}{text}{menu}</body>", learned_weights()) == "Text that says something of its own. One source"
+    assert html_text.extract(f"<article>{text}{menu}</article>", learned_weights()).endswith("One source Home All news Contact us")
+
+
 def test_time_grows_with_the_page_alone():
     for tags in ("<font>", "<div class='x'>", "</b><font>", "<main>"):
         started = time.process_time()
