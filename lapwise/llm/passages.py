@@ -6,14 +6,17 @@ smallest inner k-mer form a path through the graph, and equal windows always hav
 one, so a path is kept as one row: its k-mer, its place in the document and
 the hash of all its words.
 
-1. Count the paths of each k-mer.  A k-mer that occurs once has no repeated window.
-2. Where all occurrences of a k-mer lie in the same path, the path does not
-   branch: it repeats as a whole and is settled by a join, without looking inside.
-3. Where they differ, the paths branch.  Their windows are read again at their
-   coordinates in the source text and counted one by one.
+1. Equal paths are counted together, so a passage in a million documents is one row from here on.
+2. Where all occurrences of a k-mer lie in equal paths, the path does not
+   branch: it repeats as a whole, or not at all, without looking inside.
+3. Where they differ, the paths branch.  One of each is read again at its
+   coordinates in the source text, and its windows are counted one by one, as
+   often as the path occurs.
+
+Two hashes must agree before anything counts as equal: that of the k-mer and that
+of all words of the path or window.
 """
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,14 +61,20 @@ def paths(texts: DataFrame, window: int, kmer: int) -> DataFrame:
 
 
 def windows_of(texts: DataFrame, window: int) -> DataFrame:
-    """The hash of every window inside the ``branching`` spans of (key, data, branching) rows: key, start, edge."""
+    """The hash of every window of the ``branching`` paths in (data, branching) rows.
+
+    Returns kmer, content and copies of the path, offset (the window's place in it) and edge.
+    """
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, data, spans in zip(batch["key"], batch["data"], batch["branching"]):
+            for data, spans in zip(batch["data"], batch["branching"]):
                 edges = SliceHasher(word_hashes(data)).windows(window)
-                at = np.concatenate([np.arange(s["start"], s["start"] + s["windows"]) for s in spans])
-                yield pd.DataFrame({"key": key, "start": at.astype(np.int32), "edge": edges[at].view(np.int64)})
-    return texts.mapInPandas(expand, "key long, start int, edge long")
+                frame = pd.DataFrame(list(spans), columns=["kmer", "content", "copies", "start", "windows"])
+                offset = np.concatenate([np.arange(n) for n in frame["windows"]])
+                frame = frame.loc[frame.index.repeat(frame["windows"])]
+                yield frame[["kmer", "content", "copies"]].assign(
+                    offset=offset, edge=edges[frame["start"].to_numpy() + offset].view(np.int64))
+    return texts.mapInPandas(expand, "kmer long, content long, copies long, offset int, edge long")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, kmer: int = KMER_WORDS) -> DataFrame:
@@ -76,18 +85,25 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, kmer: int = KM
     for runs of windows whose word sequence also starts somewhere else.
     """
     found = store(paths(docs, window, kmer), "passage_paths")
-    repeated = (found.groupBy("kmer")
-                .agg(F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("branches"))
+    # Equal paths have equally many windows, and their key and start come from one row.
+    distinct = store(found.groupBy("kmer", "content").agg(
+        F.count("*").alias("copies"), F.first("key").alias("key"), F.first("start").alias("start"), F.first("windows").alias("windows")),
+        "distinct_paths")
+    repeated = (distinct.groupBy("kmer").agg(F.sum("copies").alias("times"), (F.count("*") > 1).alias("branches"))
                 .where("times > 1").select("kmer", "branches"))
-    spans = store(found.join(repeated, "kmer").select("key", "start", "windows", "branches"), "passage_spans")
-
-    branching = (spans.where("branches").groupBy("key")
-                 .agg(F.collect_set(F.struct("start", "windows")).alias("branching")))
-    edges = store(windows_of(docs.join(branching, "key").select("key", "data", "branching"), window), "passage_edges")
-    shared = edges.groupBy("edge").agg(F.count("*").alias("times")).where("times > 1").select("edge")
-    verified = edges.join(shared, "edge").select("key", "start", F.lit(1).alias("windows"))
-    return (spans.where("not branches").select("key", "start", "windows").unionByName(verified)
-            .groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
+    judged = store(distinct.join(repeated, "kmer"), "repeated_paths")
+
+    branching = (judged.where("branches").groupBy("key")
+                 .agg(F.collect_list(F.struct("kmer", "content", "copies", "start", "windows")).alias("branching")))
+    edges = store(windows_of(docs.join(branching, "key").select("data", "branching"), window), "passage_edges")
+    shared = edges.groupBy("kmer", "edge").agg(F.sum("copies").alias("times")).where("times > 1").select("kmer", "edge")
+    parts = (edges.join(shared, ["kmer", "edge"]).groupBy("kmer", "content")
+             .agg(F.collect_set(F.struct(F.col("offset").alias("start"), F.lit(1).alias("windows"))).alias("runs")))
+    whole = judged.where("not branches").select(
+        "kmer", "content", F.array(F.struct(F.lit(0).alias("start"), "windows")).alias("runs"))
+    placed = F.transform("runs", lambda r: F.struct((F.col("start") + r["start"]).alias("start"), r["windows"].alias("windows")))
+    return (found.join(whole.unionByName(parts), ["kmer", "content"]).select("key", placed.alias("spans"))
+            .groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
 def kept_words(data: bytes | None, spans, window: int) -> tuple[list[bytes], int]:
