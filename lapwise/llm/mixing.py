@@ -115,4 +115,4 @@ def mix(docs: DataFrame) -> DataFrame:
     extra = F.when(place(docs["doc_id"], docs["text"]) < plan["mix_threshold"], 1).otherwise(0)
     times = F.sequence(F.lit(1), (plan["mix_copies"] + extra).cast("int"))
     return (docs.join(plan, docs["source"].eqNullSafe(plan["mix_of"])).where(plan["mix_copies"] + extra > 0)
-            .select(*[docs[c] for c in docs.columns], F.explode(times).alias("mix_time")).select(*docs.columns))
+            .select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.explode(times)).select("row.*"))

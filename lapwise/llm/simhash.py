@@ -163,6 +163,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
     kept = (grouped_fingerprints(prints, row, MAX_BITS).groupBy("component").agg(F.min("first").alias("first"))
             .select(F.col("first.doc_id").alias("kept_id"), F.col("first.row_key").alias("kept_key")))
-    keyed = docs.withColumn("row_key", key)
-    same = keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed["row_key"] == kept["kept_key"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "row_key"]).drop("row_key")
+    # Whole rows travel as one column, so that no column of the documents can clash with these.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("doc_id").alias("id"), key.alias("row_key"))
+    same = rows["id"].eqNullSafe(kept["kept_id"]) & (rows["row_key"] == kept["kept_key"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "row_key"]).select("row.*")

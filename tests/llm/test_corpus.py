@@ -318,3 +318,12 @@ def test_pipeline_keeps_clean_documents(spark, docs, data_root, nothing):
     assert single.groupBy("text").count().where("text is not null and count > 1").count() == 0
     for _, stage in corpus_pipeline.STAGES:
         assert set(stage(spark, nothing, folder).columns) >= set(SCHEMA.replace(",", "").split()[::2])
+
+
+def test_stages_keep_columns_that_share_their_own_names(spark, docs, data_root, nothing):
+    own = ["row_key", "row", "id", "key", "words", "mix_time", "mix_of", "fingerprint", "place", "bad_key"]
+    named = docs.select("*", *[F.lit(f"own {c}").alias(c) for c in own])
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, named, f"{data_root}/sf0.001")
+        assert result.columns[:len(named.columns)] == named.columns, name
+        assert set(map(tuple, result.select(*own).distinct().collect())) == {tuple(f"own {c}" for c in own)}, name
