@@ -97,9 +97,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, kmer: int = KM
                  .agg(F.collect_list(F.struct("kmer", "content", "copies", "start", "windows")).alias("branching")))
     edges = store(windows_of(docs.join(branching, "key").select("data", "branching"), window), "passage_edges")
     shared = edges.groupBy("kmer", "edge").agg(F.sum("copies").alias("times")).where("times > 1").select("kmer", "edge")
-    parts = (edges.join(shared, ["kmer", "edge"]).groupBy("kmer", "content")
+    # A path that occurs more than once repeats as a whole, so only the windows of single ones are looked up.
+    parts = (edges.where("copies = 1").join(shared, ["kmer", "edge"]).groupBy("kmer", "content")
              .agg(F.collect_set(F.struct(F.col("offset").alias("start"), F.lit(1).alias("windows"))).alias("runs")))
-    whole = judged.where("not branches").select(
+    whole = judged.where("copies > 1").select(
         "kmer", "content", F.array(F.struct(F.lit(0).alias("start"), "windows")).alias("runs"))
     placed = F.transform("runs", lambda r: F.struct((F.col("start") + r["start"]).alias("start"), r["windows"].alias("windows")))
     return (found.join(whole.unionByName(parts), ["kmer", "content"]).select("key", placed.alias("spans"))
