@@ -12,6 +12,9 @@ FINISH_LOOP = "L01"
 # The seven timing loops of the track, in track order.
 LOOPS = ["L01", "L02", "L03", "L04", "L05", "L06", "L07"]
 
+# Metres from each loop to the next; the last stretch ends at the finish.
+SECTOR_LENGTHS_M = [35, 15, 57, 43, 10, 72, 18]
+
 # Length of one lap in metres.
 TRACK_LENGTH_M = 250.0
 
@@ -40,6 +43,12 @@ MIN_HISTORY_LAPS = 100
 # A live session is seeded from this many of its first arrived rows.
 SEED_ROWS = 1000
 
+# A rider this many seconds behind another at a timing loop rides in the slipstream.
+SLIPSTREAM_GAP_S = 1.0
+
+# Distances in metres, whole laps each, over which a season's best times are kept.
+BEST_DISTANCES_M = [1000, 3000, 4000]
+
 # Gaussian speed smoothing: sigma in laps and kernel radius (4 sigma).
 GAUSSIAN_SIGMA = 1.0
 GAUSSIAN_RADIUS = 4

@@ -84,7 +84,7 @@ def latest_passings(distinct: DataFrame) -> DataFrame:
     key = Window.partitionBy("recording", "transponder_id", "ts")
     return (
         distinct.where(_has_key())
-        .select("seq", "recording", "transponder_id", "ts", "loop", "lap", "event_name",
+        .select("seq", "recording", "transponder_id", "ts", "loop", "lap", "event_name", "rec_segment_id", "tracked_rider",
                 F.max("seq").over(key).alias("latest_seq"),
                 F.count(F.lit(1)).over(key).alias("versions"))
         .where(F.col("seq") == F.col("latest_seq"))
@@ -123,6 +123,13 @@ def live_laps(passings: DataFrame) -> DataFrame:
     return _as_laps(latest_passings(distinct_passings(passings)))
 
 
+def corrected_passings(passings: DataFrame) -> DataFrame:
+    """Passings after rules 1 to 3, at any loop and with any lap time; a rider has one per instant of a session."""
+    return latest_passings(distinct_passings(passings)).where(F.col("loop").isNotNull()).select(
+        F.col("recording").alias("session"), "transponder_id", "ts", "loop", "lap", "rec_segment_id", "tracked_rider"
+    )
+
+
 def report_laps(passings: DataFrame) -> DataFrame:
     """Valid laps by the report rules, where corrections and originals both stay."""
     return _as_laps(distinct_passings(passings))
@@ -308,6 +315,10 @@ live AS (
   WHERE transponder_id IS NOT NULL AND loop IS NOT NULL AND ts IS NOT NULL
     AND lap BETWEEN {LAP_TIME_MIN_S} AND {LAP_TIME_MAX_S} AND loop = '{FINISH_LOOP}'
 ),
+corrected AS (
+  SELECT recording AS session, transponder_id, ts, loop, lap, rec_segment_id, tracked_rider
+  FROM latest WHERE transponder_id IS NOT NULL AND loop IS NOT NULL AND ts IS NOT NULL
+),
 report AS (
   SELECT seq, recording AS session, transponder_id, ts, lap AS lap_time, event_name
   FROM distinct_rows

@@ -9,7 +9,7 @@ table read back, which also cuts the lineage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.operators import cleaning, fences, metrics, rankings, registry, series
+from lapwise.operators import cleaning, fences, metrics, rankings, registry, season, series, track, video
 from lapwise.plans import reports
 from lapwise.sources import landed, recording_csv, tables, timing_export
 from lapwise.streaming import board, history, ingest, passing_log, records, running, snapshot, uploads
@@ -239,6 +239,37 @@ def rider_session_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.rider_session_progress(metrics.rider_summary(laps), laps)
 
 
+# Between the loops, and over the season
+
+def _loop_passings(spark, data_dir):
+    return track.loop_passings(_passings(spark, data_dir))
+
+
+def rider_sector_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return track.rider_sector_times(_loop_passings(spark, data_dir).where(track.valid_lap_time("lap")))
+
+
+def missed_lap_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return track.missed_lap_recovery(_loop_passings(spark, data_dir))
+
+
+def slipstream_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return track.slipstream_partners(_loop_passings(spark, data_dir).where(track.valid_lap_time("lap")))
+
+
+def best_distance_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return season.best_distance_times(_live(spark, data_dir))
+
+
+def adjusted_season_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return season.adjusted_season_times(_live(spark, data_dir))
+
+
+def rider_video_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return video.rider_video_index(cleaning.corrected_passings(_passings(spark, data_dir)),
+                                   rider_fastest_lap(spark, data_dir))
+
+
 # Reports
 
 def rider_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ BATCH_JOBS = [
     jobs.average_leaderboard, jobs.leaderboard_page, jobs.top_fastest_laps, jobs.worst_lap_live,
     jobs.most_consistent_rider, jobs.event_leaderboard, jobs.rider_season_summary,
     jobs.rider_session_progress, jobs.csv_layout_detection, jobs.new_landed_keys,
-    jobs.approx_event_riders, jobs.keep_last_correction, jobs.drop_initial_lap,
+    jobs.rider_sector_times, jobs.missed_lap_recovery, jobs.slipstream_partners, jobs.best_distance_times,
+    jobs.adjusted_season_times, jobs.rider_video_index, jobs.approx_event_riders, jobs.keep_last_correction, jobs.drop_initial_lap,
 ]
 
 

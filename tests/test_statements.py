@@ -2,7 +2,7 @@
 
 import pytest
 
-from lapwise.operators import cleaning, fences, metrics, rankings, registry, series
+from lapwise.operators import cleaning, fences, metrics, rankings, registry, season, series, track, video
 from lapwise.plans import jobs, reports
 from lapwise.sources import landed, timing_export
 
@@ -44,6 +44,11 @@ CASES = [
     (jobs.podium, rankings.PODIUM_SQL),
     (jobs.event_leaderboard, rankings.EVENT_LEADERBOARD_SQL),
     (jobs.rider_session_progress, rankings.RIDER_SESSION_PROGRESS_SQL),
+    (jobs.rider_sector_times, track.RIDER_SECTOR_TIMES_SQL),
+    (jobs.missed_lap_recovery, track.MISSED_LAP_RECOVERY_SQL),
+    (jobs.slipstream_partners, track.SLIPSTREAM_PARTNERS_SQL),
+    (jobs.best_distance_times, season.BEST_DISTANCE_TIMES_SQL),
+    (jobs.rider_video_index, video.RIDER_VIDEO_INDEX_SQL),
     (jobs.rider_report, reports.RIDER_REPORT_SQL),
     (jobs.unregistered_transponders, registry.UNREGISTERED_TRANSPONDERS_SQL),
     (jobs.unpivot_timing_records, timing_export.UNPIVOT_TIMING_RECORDS_SQL),
