@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from lapwise.operators import cleaning
 from lapwise.plans import jobs
+from lapwise.sources import tables
 
 BATCH_JOBS = [
     jobs.rejected_passings, jobs.cleaning_audit, jobs.session_roster, jobs.lap_fence_flags,
@@ -36,3 +38,13 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     df = jobs.rider_summary(spark, f"{data_root}/sf0.001").select("session", "total_laps")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_all_versions_of_a_passing_meet_in_one_shuffle(spark, data_root):
+    passings = tables.read_passings(spark, f"{data_root}/sf0.001")
+    assert shuffles(cleaning.live_laps(passings)) == 1
+    assert shuffles(cleaning.corrected_passings(passings)) == 1
