@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapwise.config import FINISH_LOOP
 from lapwise.operators.fences import FENCE_STAGES_SQL
 
 RIDER = ["session", "transponder_id"]
@@ -17,13 +18,17 @@ def rider_video_index(passings: DataFrame, fastest: DataFrame) -> DataFrame:
     """
     segments = F.array_distinct(F.filter(
         F.transform(F.split("rec_segment_id", ";"), lambda segment: F.trim(segment)), lambda segment: segment != ""))
-    shown = (passings.where("rec_segment_id is not null").join(fastest.select(*RIDER, "fastest_ts"), RIDER, "left")
-             .select(*RIDER, "ts", F.coalesce(F.col("tracked_rider") == "true", F.lit(False)).alias("tracked"),
-                     F.coalesce(F.col("ts") == F.col("fastest_ts"), F.lit(False)).alias("fastest_lap"),
-                     F.explode(segments).alias("segment_id")))
-    return shown.groupBy(*RIDER, "segment_id").agg(
+    shown = passings.where("rec_segment_id is not null").select(
+        *RIDER, "ts", F.coalesce(F.col("tracked_rider") == "true", F.lit(False)).alias("tracked"),
+        F.explode(segments).alias("segment_id")).groupBy(*RIDER, "segment_id").agg(
         F.count("*").alias("passings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.bool_or("tracked").alias("tracked"), F.bool_or("fastest_lap").alias("fastest_lap"))
+        F.bool_or("tracked").alias("tracked"))
+    # A lap ends at the finish loop, so only passings there are looked up.
+    finishes = passings.where((F.col("loop") == FINISH_LOOP) & F.col("rec_segment_id").isNotNull())
+    ends = finishes.join(fastest.select(*RIDER, F.col("fastest_ts").alias("ts")), [*RIDER, "ts"]).select(
+        *RIDER, F.explode(segments).alias("segment_id"), F.lit(True).alias("fastest_lap"))
+    return shown.join(ends, [*RIDER, "segment_id"], "left").withColumn(
+        "fastest_lap", F.coalesce("fastest_lap", F.lit(False)))
 
 
 RIDER_VIDEO_INDEX_SQL = f"""WITH {FENCE_STAGES_SQL},

@@ -48,3 +48,8 @@ def test_all_versions_of_a_passing_meet_in_one_shuffle(spark, data_root):
     passings = tables.read_passings(spark, f"{data_root}/sf0.001")
     assert shuffles(cleaning.live_laps(passings)) == 1
     assert shuffles(cleaning.corrected_passings(passings)) == 1
+
+
+def test_video_index_reads_passings_that_are_cleaned_already(spark, data_root):
+    plan = jobs.rider_video_index(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "utc_timestamp" not in plan
