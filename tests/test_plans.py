@@ -53,3 +53,9 @@ def test_all_versions_of_a_passing_meet_in_one_shuffle(spark, data_root):
 def test_video_index_reads_passings_that_are_cleaned_already(spark, data_root):
     plan = jobs.rider_video_index(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "utc_timestamp" not in plan
+
+
+def test_removed_passings_with_a_key_carry_their_text_along(spark, data_root):
+    plan = jobs.rejected_passings(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    # Only rows without rider or timestamp are looked up by seq: whether they stay as content, and as the last of their group.
+    assert len(re.findall(r"(?:SortMerge|BroadcastHash)Join", plan)) == 2
