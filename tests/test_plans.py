@@ -59,3 +59,9 @@ def test_removed_passings_with_a_key_carry_their_text_along(spark, data_root):
     plan = jobs.rejected_passings(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     # Only rows without rider or timestamp are looked up by seq: whether they stay as content, and as the last of their group.
     assert len(re.findall(r"(?:SortMerge|BroadcastHash)Join", plan)) == 2
+
+
+def test_audit_counts_riders_without_copying_rows(spark, data_root):
+    plan = jobs.cleaning_audit(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Expand" not in plan
+    assert plan.count("FileScan") == 2
