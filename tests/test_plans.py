@@ -65,3 +65,8 @@ def test_audit_counts_riders_without_copying_rows(spark, data_root):
     plan = jobs.cleaning_audit(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Expand" not in plan
     assert plan.count("FileScan") == 2
+
+
+def test_seed_rows_are_sorted_only_up_to_the_last_one_needed(spark, data_root):
+    plan = jobs.session_seed_rows(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Sort [recording") < plan.index("BroadcastHashJoin")
