@@ -143,38 +143,20 @@ def raw_file_metrics(passings: DataFrame) -> DataFrame:
 def session_roster(passings: DataFrame, laps: DataFrame) -> DataFrame:
     """Per recording: riders and laps with live laps, their events, loops seen and time span."""
     # Distinct values first, so each collected list holds one entry per distinct value.
-    loops = (
-        passings.where(~is_blank("loop"))
-        .select("recording", "loop").distinct()
-        .groupBy("recording").agg(F.array_sort(F.collect_list("loop")).alias("loops"))
-    )
-    recordings = passings.select("recording").distinct()
-    per_session = laps.groupBy("session").agg(
-        F.count_distinct("transponder_id").alias("riders"),
-        F.count(F.lit(1)).alias("laps"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-    )
-    events = (
-        laps.where(F.col("event_name").isNotNull())
-        .select("session", "event_name").distinct()
-        .groupBy("session").agg(F.array_sort(F.collect_list("event_name")).alias("events"))
-    )
-    empty = F.array().cast("array<string>")
-    return (
-        recordings
-        .join(per_session.withColumnRenamed("session", "recording"), "recording", "left")
-        .join(events.withColumnRenamed("session", "recording"), "recording", "left")
-        .join(loops, "recording", "left")
-        .select(
-            "recording",
-            F.coalesce("riders", F.lit(0)).alias("riders"),
-            F.coalesce("laps", F.lit(0)).alias("laps"),
-            F.coalesce("events", empty).alias("events"),
-            F.coalesce("loops", empty).alias("loops"),
-            "first_ts", "last_ts",
-        )
-    )
+    seen = passings.select("recording", F.when(~is_blank("loop"), F.col("loop")).alias("loop")).distinct()
+    loops = seen.groupBy("recording").agg(F.array_sort(F.collect_list("loop")).alias("loops"))
+    per_event = laps.groupBy(F.col("session").alias("recording"), "transponder_id", "event_name").agg(
+        F.count("*").alias("laps"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    per_session = per_event.groupBy("recording").agg(
+        F.count_distinct("transponder_id").alias("riders"), F.sum("laps").alias("laps"),
+        F.array_sort(F.collect_set("event_name")).alias("events"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    return loops.join(per_session, "recording", "left").select(
+        "recording",
+        F.coalesce("riders", F.lit(0)).alias("riders"),
+        F.coalesce("laps", F.lit(0)).alias("laps"),
+        F.coalesce("events", F.array().cast("array<string>")).alias("events"),
+        "loops", "first_ts", "last_ts")
 
 
 RIDER_AVERAGE_LAP_SQL = f"""WITH {CLEANING_STAGES_SQL}

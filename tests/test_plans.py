@@ -70,3 +70,8 @@ def test_audit_counts_riders_without_copying_rows(spark, data_root):
 def test_seed_rows_are_sorted_only_up_to_the_last_one_needed(spark, data_root):
     plan = jobs.session_seed_rows(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Sort [recording") < plan.index("BroadcastHashJoin")
+
+
+def test_roster_reads_passings_once_for_loops_and_once_for_laps(spark, data_root):
+    plan = jobs.session_roster(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
