@@ -75,3 +75,9 @@ def test_seed_rows_are_sorted_only_up_to_the_last_one_needed(spark, data_root):
 def test_roster_reads_passings_once_for_loops_and_once_for_laps(spark, data_root):
     plan = jobs.session_roster(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 2
+
+
+def test_stored_laps_have_few_files_however_many_tasks_cleaned_them(spark, scratch):
+    laps = spark.range(4000).selectExpr("id as seq", "concat('s', id % 3) as session").repartition(40)
+    cleaning.write_laps(laps, f"{scratch}/laps")
+    assert len(tables.list_files(spark, f"{scratch}/laps/session=*/*.parquet")) == 3
