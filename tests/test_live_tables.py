@@ -97,6 +97,11 @@ def test_fences_start_at_a_hundred_laps(spark, laps):
     assert (judged.history_rows, judged.lower, judged.inside) == (laps, None if laps < 100 else 20.0, laps < 100)
 
 
+def test_a_sessions_passings_meet_in_one_shuffle_to_be_judged(spark):
+    plan = history_fences(timed_passings(passings_of(spark, busy_session(1, 60))))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_riders_absent_from_a_batch_keep_their_values(spark):
     stored = spark.createDataFrame([("s", "A", 1.0, 2.0, 3.0), ("s", "B", 1.0, 2.0, 3.0)], history.RIDERS_SCHEMA)
     current = spark.createDataFrame([("s", "B", None, 5.0, 6.0), ("s", "C", 7.0, 8.0, 9.0)], history.RIDERS_SCHEMA)
