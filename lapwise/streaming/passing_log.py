@@ -54,8 +54,9 @@ def _folder(log_path: str, first: int, last: int) -> str:
 
 
 def _write(rows: DataFrame, folder: str, kind: LogKind) -> None:
+    """Store rows by session.  Each task sorts its rows for that, so tasks are balanced to a fixed size, however many rows came."""
     files = F.floor(F.col(kind.order) / FILE_ROWS)
-    (rows.select(*kind.schema.fieldNames()).repartition(F.col(kind.session), files)
+    (rows.select(*kind.schema.fieldNames(), files.alias("_file")).hint("rebalance", kind.session, "_file").drop("_file")
      .write.mode("overwrite").partitionBy(kind.session).parquet(folder))
     _written.add(folder)
 

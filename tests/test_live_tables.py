@@ -138,6 +138,19 @@ def test_log_reads_open_only_the_sessions_asked_for(spark, scratch):
     assert rows_of(found) == rows_of(passings.where("recording = 's2'"))
 
 
+def test_log_is_written_by_tasks_of_a_fixed_size(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2k")
+    try:
+        passings = passings_of(spark, [passing(i, "s", "A", "L01", str(100 + i), "20") for i in range(4000)])
+        passing_log.append_batch(passings, 0, f"{scratch}/log")
+    finally:
+        spark.conf.set(size, before)
+    assert len(tables.list_files(spark, f"{scratch}/log/batches=0-0/recording=s/*.parquet")) > 1
+    assert rows_of(passing_log.read_log(spark, f"{scratch}/log")) == rows_of(passings)
+
+
 def test_snapshot_of_a_session_worked_out_by_hand(spark, scratch):
     golden_passings(spark).coalesce(1).write.parquet(f"{scratch}/in/all")
     names = spark.createDataFrame([("A", "Anna"), ("C", " Cas ")], tables.REGISTRY_SCHEMA)
