@@ -74,16 +74,21 @@ def signatures(words: DataFrame) -> DataFrame:
     return words.select("word", "n").mapInPandas(enumerate_parts, "signature long, word string, n long")
 
 
-def near_words(words: DataFrame) -> DataFrame:
+def near_words(words: DataFrame, min_letters: int = 0) -> DataFrame:
     """Every pair of words that differ by one inserted, deleted or replaced letter, in both directions.
 
-    Returns word, near and near_n.
+    Returns word, near and near_n.  One letter can only change one half of a
+    word, so words of at least ``min_letters`` letters agree in their first or last half of that many.
+    The distance takes longest to compute, so it comes last in the join's condition.
     """
     signed = store(signatures(words), "word_signatures")
     left, right = signed.alias("a"), signed.alias("b")
-    near = (F.col("a.word") < F.col("b.word")) & (F.abs(F.length("a.word") - F.length("b.word")) <= 1)
+    half = min_letters // 2
+    same_half = ((F.substring("a.word", 1, half) == F.substring("b.word", 1, half))
+                 | (F.substring("a.word", -half, half) == F.substring("b.word", -half, half)))
+    near = ((F.col("a.word") < F.col("b.word")) & same_half & (F.abs(F.length("a.word") - F.length("b.word")) <= 1)
+            & (F.levenshtein("a.word", "b.word", 1) == 1))
     pairs = (left.join(right, (F.col("a.signature") == F.col("b.signature")) & near)
-             .where(F.levenshtein("a.word", "b.word", 1) == 1)
              .select(F.struct("a.word", "a.n").alias("x"), F.struct("b.word", "b.n").alias("y")).distinct())
     both = F.explode(F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y"))))
     return pairs.select(both.alias("pair")).select(
@@ -118,7 +123,7 @@ def spelling_variants(words: DataFrame, min_letters: int = MIN_LETTERS, min_coun
     n, n_near and form_n.  Null words are left out, and no words give no rows.
     """
     counted = store(common_words(words, min_letters, min_count), "common_words")
-    best = near_words(counted).groupBy("word").agg(
+    best = near_words(counted, min_letters).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("order"), F.col("near").alias("form"))).alias("best"))
     is_form = -F.col("best.order") >= times_as_often * F.col("n")
     judged = store(counted.join(best, "word", "left").select(

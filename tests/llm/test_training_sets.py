@@ -134,3 +134,12 @@ def test_spelling_variants_match_all_pairs(spark):
     texts = spark.createDataFrame([("Don't STOP, naïve×3 ÀÉ_x",), (None,), ("12",)], "text string")
     assert [r[0] for r in texts.select(spelling.words_of(F.col("text"))).collect()] == [
         ["don", "t", "stop", "naïve×", "ÀÉ", "x"], [], []]
+
+
+def test_distances_are_computed_last_and_for_words_that_agree_in_one_half(spark):
+    near = {"abcdefg", "xbcdefg", "abcdefx", "abcxdefg", "abcefg", "abcdef", "bcdefg"}
+    words = spark.createDataFrame([(w, 2) for w in sorted(near | {"gfedcba", "abxxefg"})], "word string, n long")
+    found = spelling.near_words(words, 6)
+    assert {r.near for r in found.where("word = 'abcdefg'").collect()} == near - {"abcdefg"}
+    condition = next(line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line)
+    assert condition.index("levenshtein") > condition.index("substring") > condition.index("signature")
