@@ -34,8 +34,7 @@ def refresh_board(batch: DataFrame, batch_id: int, names: DataFrame, log_path: s
     not the number of sessions.
     """
     spark = batch.sparkSession
-    append_batch(batch, batch_id, log_path)
-    history = read_log(spark, log_path, batch)
+    history = read_log(spark, log_path, append_batch(batch, batch_id, log_path))
     laps = live_laps(history).groupBy(F.col("session").alias("recording")).agg(
         F.count(F.lit(1)).alias("laps")
     )

@@ -46,21 +46,20 @@ def closed_batches(passings: DataFrame, arrived: DataFrame, batch_rows: int) ->
     """
     first = arrived.groupBy("recording").agg(F.min("seq").alias("first_seq"))
     earlier = F.count(F.when(F.col("seq") < F.col("first_seq"), 1))
-    return passings.select("recording", "seq").join(first, "recording").groupBy(F.col("recording").alias("session")).agg(
+    return passings.select("recording", "seq").join(F.broadcast(first), "recording").groupBy(F.col("recording").alias("session")).agg(
         F.floor(earlier / batch_rows).cast("int").alias("closed"))
 
 
-def judged_history(batch: DataFrame, batch_id: int, log_path: str, batch_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Land the batch and judge all laps of its sessions; also returns their closed batches, one row per session."""
-    append_batch(batch, batch_id, log_path, TIMES)
-    passings = read_log(batch.sparkSession, log_path, batch, TIMES)
-    closed = closed_batches(passings, batch, batch_rows)
+def judged_history(arrived: DataFrame, log_path: str, batch_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Judge all laps of the sessions of a landed batch; also returns their closed batches, one row per session."""
+    passings = read_log(arrived.sparkSession, log_path, arrived, TIMES)
+    closed = closed_batches(passings, arrived, batch_rows)
     return history_fences(timed_passings(passings, batch_rows)).join(F.broadcast(closed), "session"), closed
 
 
 def judge_arrivals(batch: DataFrame, batch_id: int, log_path: str, judged_path: str, batch_rows: int = JUDGED_PASSINGS) -> None:
     """Land the batch, then judge the laps of its sessions' unfinished batches by the history so far."""
-    judged, closed = judged_history(batch, batch_id, log_path, batch_rows)
+    judged, closed = judged_history(append_batch(batch, batch_id, log_path, TIMES), log_path, batch_rows)
     write_batch(judged.where("batch > closed").select(*JUDGED_SCHEMA.fieldNames()), f"{judged_path}/laps", batch_id)
     write_batch(closed, f"{judged_path}/closed", batch_id)
 
@@ -104,12 +103,13 @@ def update_riders(batch: DataFrame, batch_id: int, log_path: str, riders_path: s
     the versions of earlier batches, so a retry writes the same again.
     """
     spark = batch.sparkSession
-    judged, _ = judged_history(batch, batch_id, log_path, batch_rows)
+    arrived = append_batch(batch, batch_id, log_path, TIMES)
+    judged, _ = judged_history(arrived, log_path, batch_rows)
     lap = F.when(F.col("inside"), F.col("lap_time"))
     current = judged.groupBy("session", "transponder_id").agg(
         F.min(lap).alias("fastest_lap_time"), F.avg(latest_finish()).alias("average_lap_time"), F.max(lap).alias("slowest_lap_time"),
         F.max(F.col("batch") > F.col("closed")).alias("present")).where("present")
-    sessions = batch.select(F.col("recording").alias("session")).distinct()
+    sessions = arrived.select(F.col("recording").alias("session")).distinct()
     stored = read_version(spark, riders_path, RIDERS_SCHEMA, "session", before=batch_id).join(sessions, "session", "left_semi")
     write_version(merge_riders(stored, current.select(*RIDERS_SCHEMA.fieldNames())), sessions, riders_path, batch_id)
 

@@ -72,16 +72,26 @@ def pieces(spark: SparkSession, log_path: str) -> list[tuple[int, int]]:
     return taken
 
 
-def append_batch(batch: DataFrame, batch_id: int, log_path: str, kind: LogKind = PASSINGS) -> None:
-    """Land one micro-batch in the log, then merge pieces if it completes a run of them."""
+def append_batch(batch: DataFrame, batch_id: int, log_path: str, kind: LogKind = PASSINGS) -> DataFrame:
+    """Land one micro-batch in the log, then merge pieces if it completes a run of them.
+
+    Returns the batch as landed.  Every use of the stream's own rows reads and converts all their
+    columns again, while these are read by column, and their sessions from folder names.
+    """
     _write(batch, _folder(log_path, batch_id, batch_id), kind)
     merge_pieces(batch.sparkSession, batch_id, log_path, kind)
+    return _read(batch.sparkSession, log_path, [(batch_id, batch_id)], kind)
 
 
 def merge_pieces(spark: SparkSession, batch_id: int, log_path: str, kind: LogKind = PASSINGS) -> None:
     """Merge the runs of pieces that end with ``batch_id``; repeating it changes nothing."""
     size = MERGED_PIECES
     outdated = _merged.pop(log_path, []) if (batch_id + 1) % size == 0 else []
+    landed = _folder(log_path, batch_id, batch_id)
+    if landed in outdated:
+        # A repeated batch is still read from its own folder.
+        outdated.remove(landed)
+        _merged[log_path] = [landed]
     while (batch_id + 1) % size == 0:
         span = (batch_id + 1 - size, batch_id)
         live = pieces(spark, log_path)
@@ -114,7 +124,9 @@ def read_log(spark: SparkSession, log_path: str, sessions: DataFrame | None = No
         return log
     named = [row[0] for row in sessions.select(kind.session).distinct().limit(NAMED_SESSIONS + 1).collect()]
     if len(named) > NAMED_SESSIONS:
-        return log.join(sessions.select(kind.session).distinct(), kind.session, "left_semi")
+        # Sent to every task, so that the log need not be shuffled to find its rows.
+        found = log.join(F.broadcast(sessions.select(kind.session).distinct()), kind.session, "left_semi")
+        return found.select(*kind.schema.fieldNames())
     return log.where(F.col(kind.session).isin(named))
 
 

@@ -69,9 +69,9 @@ def refresh_averages(batch: DataFrame, batch_id: int, log_path: str, out_path: s
     all disappeared get a row with ``laps = 0``.
     """
     spark = batch.sparkSession
-    append_batch(batch, batch_id, log_path)
+    arrived = append_batch(batch, batch_id, log_path)
     touched = (
-        batch.select("recording", blank_to_null("transponder_id").alias("transponder_id"))
+        arrived.select("recording", blank_to_null("transponder_id").alias("transponder_id"))
         .where(F.col("transponder_id").isNotNull()).distinct()
     )
     history = read_log(spark, log_path, touched)

@@ -60,12 +60,12 @@ def snapshots(laps: DataFrame, names: DataFrame) -> DataFrame:
 def publish_snapshots(batch: DataFrame, batch_id: int, names: DataFrame, path: str) -> None:
     """Land the batch and publish a new snapshot of each of its sessions, as a table and as JSON."""
     spark = batch.sparkSession
-    append_batch(batch, batch_id, f"{path}/log")
-    laps = live_laps(read_log(spark, f"{path}/log", batch))
+    arrived = append_batch(batch, batch_id, f"{path}/log")
+    laps = live_laps(read_log(spark, f"{path}/log", arrived))
     # Six results read the laps, so they are cleaned once and stored.
     write_batch(laps, f"{path}/laps", batch_id)
     stored = read_batches(spark, f"{path}/laps", laps.schema).where(F.col("batch_id") == batch_id).drop("batch_id")
-    write_version(snapshots(stored, names), batch.select(F.col("recording").alias("session")), f"{path}/snapshots", batch_id)
+    write_version(snapshots(stored, names), arrived.select(F.col("recording").alias("session")), f"{path}/snapshots", batch_id)
     published = spark.read.schema(SNAPSHOT_SCHEMA).parquet(batch_path(f"{path}/snapshots/rows", batch_id))
     published.write.mode("overwrite").json(batch_path(f"{path}/json", batch_id))
 

@@ -31,8 +31,8 @@ BOARDS_SCHEMA = StructType([
 def refresh_boards(batch: DataFrame, batch_id: int, names: DataFrame, path: str) -> None:
     """Log the batch's lines, register its unknown riders and rebuild the boards of its files."""
     spark = batch.sparkSession
-    append_batch(batch, batch_id, f"{path}/log", LINES)
-    lines = read_log(spark, f"{path}/log", batch, LINES).dropDuplicates(["file_name", "line_no"])
+    arrived = append_batch(batch, batch_id, f"{path}/log", LINES)
+    lines = read_log(spark, f"{path}/log", arrived, LINES).dropDuplicates(["file_name", "line_no"])
     averages = rider_average_lap(live_laps(file_passings(lines)), names).drop("name")
     # A name depends on the id alone, so a rider registered by several batches has one name.
     unknown = (averages.select("transponder_id").distinct().join(names.select("transponder_id"), "transponder_id", "left_anti")
@@ -40,7 +40,7 @@ def refresh_boards(batch: DataFrame, batch_id: int, names: DataFrame, path: str)
     write_batch(unknown, f"{path}/registry", batch_id)
     added = read_batches(spark, f"{path}/registry", REGISTRY_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
     board = average_leaderboard(averages, names.select("transponder_id", "name").unionByName(added))
-    write_version(board.withColumnRenamed("session", "file_name"), batch.select("file_name"), f"{path}/boards", batch_id)
+    write_version(board.withColumnRenamed("session", "file_name"), arrived.select("file_name"), f"{path}/boards", batch_id)
 
 
 def uploaded_session_boards(stream: DataFrame, names: DataFrame, path: str) -> DataFrame:

@@ -151,6 +151,41 @@ def test_log_is_written_by_tasks_of_a_fixed_size(spark, scratch):
     assert rows_of(passing_log.read_log(spark, f"{scratch}/log")) == rows_of(passings)
 
 
+def test_a_batch_is_taken_from_the_stream_once(spark, scratch):
+    taken = spark.sparkContext.accumulator(0)
+
+    def counted(pieces):
+        for piece in pieces:
+            taken.add(piece.num_rows)
+            yield piece
+
+    passings = passings_of(spark, busy_session(7, 200))
+    history.update_riders(passings.mapInArrow(counted, passings.schema), 0, f"{scratch}/log", f"{scratch}/riders", 50)
+    assert taken.value == 200
+
+
+def test_a_repeated_batch_is_readable_after_its_merge(spark, scratch):
+    passings = passings_of(spark, busy_session(8, 80))
+    for i in [*range(8), 7]:
+        part = passings.where(F.col("seq") % 8 == i)
+        assert rows_of(passing_log.append_batch(part, i, f"{scratch}/log")) == rows_of(part)
+
+
+def test_log_is_not_shuffled_to_find_many_sessions(spark, scratch, monkeypatch):
+    passings = passings_of(spark, busy_session(9, 60))
+    landed = passing_log.append_batch(passings, 0, f"{scratch}/log")
+    monkeypatch.setattr(passing_log, "NAMED_SESSIONS", 1)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = passing_log.read_log(spark, f"{scratch}/log", landed)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(found) == rows_of(passings)
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_snapshot_of_a_session_worked_out_by_hand(spark, scratch):
     golden_passings(spark).coalesce(1).write.parquet(f"{scratch}/in/all")
     names = spark.createDataFrame([("A", "Anna"), ("C", " Cas ")], tables.REGISTRY_SCHEMA)
