@@ -1,6 +1,6 @@
 """Comparing riders over a whole season: best times over set distances and lap times adjusted for each session's pace."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lapwise.config import BEST_DISTANCES_M, LAP_TIME_MAX_S, LAP_TIME_MIN_S, TRACK_LENGTH_M
@@ -49,16 +49,18 @@ def rider_pools(rides: DataFrame, path: str) -> DataFrame:
     so long chains of sessions shrink quickly.  ``path`` receives the table of each turn.
     """
     pools = rides.select("transponder_id", F.col("transponder_id").alias("pool")).distinct()
+    shared = rides.select("transponder_id", "session").where("session is not null")
     turn, changed = 0, True
     while changed:
-        in_session = rides.join(pools, "transponder_id").groupBy("session").agg(F.min("pool").alias("pool"))
-        nearest = rides.join(in_session, "session").groupBy("transponder_id").agg(F.min("pool").alias("near"))
+        nearest = shared.join(pools, "transponder_id").withColumn(
+            "near", F.min("pool").over(Window.partitionBy("session"))).groupBy("transponder_id", "pool").agg(
+            F.min("near").alias("near"))
         taken = nearest.select(F.col("transponder_id").alias("near"), F.col("near").alias("further"))
-        turned = nearest.join(taken, "near").join(pools, "transponder_id").select(
-            "transponder_id", F.col("further").alias("pool"), (F.col("further") != F.col("pool")).alias("changed"))
-        stored = materialize(turned, f"{path}/turn={turn}")
-        changed = not stored.where("changed").isEmpty()
-        pools, turn = stored.drop("changed"), turn + 1
+        seen = Observation()
+        pools = materialize(nearest.join(taken, "near").observe(
+            seen, F.count_if(F.col("further") != F.col("pool")).alias("changed")).select(
+            "transponder_id", F.col("further").alias("pool")), f"{path}/turn={turn}")
+        changed, turn = seen.get["changed"] > 0, turn + 1
     return pools
 
 
@@ -68,37 +70,42 @@ def session_effects(rides: DataFrame, path: str) -> DataFrame:
     Least squares over all laps, solved by conjugate gradients on one row per
     session.  Riders are eliminated: for given session effects, a rider's best
     value is the mean of what remains of their laps.  Every turn reads the
-    (rider, session) sums once, stores one small table, and brings only three
-    numbers to the driver.
+    (rider, session) sums once and stores one small table; the four sums that
+    set the next step are taken while it is written.
     """
-    def without_rider_means(values: DataFrame, value: str) -> DataFrame:
-        """Per session, the sum over its laps of ``value`` less its mean over the rider's laps."""
-        joined = values if "transponder_id" in values.columns else rides.join(values, "session")
-        means = joined.groupBy("transponder_id").agg((F.sum(F.col("laps") * F.col(value)) / F.sum("laps")).alias("mean"))
-        return joined.join(means, "transponder_id").groupBy("session").agg(
-            F.sum("laps").alias("laps"), F.sum(F.col("laps") * (F.col(value) - F.col("mean"))).alias("left"))
-
-    error = F.sum(F.col("residual") * F.col("residual") / F.col("laps"))
-    state = materialize(without_rider_means(rides, "mean_lap").select(
-        "session", "laps", F.lit(0.0).alias("effect"), F.col("left").alias("residual"),
-        (F.col("left") / F.col("laps")).alias("direction")), f"{path}/turn=0")
-    first = size = state.agg(error).first()[0] or 0.0
-    turn = 0
-    while size > SOLVED * max(first, 1.0):
-        turn += 1
-        pull = without_rider_means(state.select("session", "direction"), "direction").select("session", "left")
-        pulled = materialize(state.join(pull, "session"), f"{path}/pull={turn}")
-        curvature = pulled.agg(F.sum(F.col("direction") * F.col("left"))).first()[0]
-        if curvature <= 0:
-            break
-        length = size / curvature
-        moved = pulled.withColumn("effect", F.col("effect") + length * F.col("direction")).withColumn(
-            "residual", F.col("residual") - length * F.col("left"))
-        before, size = size, moved.agg(error).first()[0]
-        state = materialize(moved.withColumn(
-            "direction", F.col("residual") / F.col("laps") + size / before * F.col("direction")).drop("left"),
-            f"{path}/turn={turn}")
-    return state.select("session", "effect")
+    rider = Window.partitionBy("transponder_id")
+
+    def less_rider_mean(value: str):
+        """The sum over a session's laps of ``value`` less its mean over the rider's laps."""
+        mean = F.sum(F.col("laps") * F.col(value)).over(rider) / F.sum("laps").over(rider)
+        return F.col("laps") * (F.col(value) - mean)
+
+    state = materialize(rides.withColumn("left", less_rider_mean("mean_lap")).groupBy("session").agg(
+        F.sum("laps").alias("weight"), F.sum("left").alias("residual")).select(
+        "session", "weight", F.lit(0.0).alias("effect"), "residual", (F.col("residual") / F.col("weight")).alias("direction")),
+        f"{path}/start")
+    columns, first, turn = state.columns, None, 0
+    while True:
+        seen = Observation()
+        pulled = rides.select("transponder_id", "session", "laps").join(state, "session").withColumn(
+            "pull", less_rider_mean("direction")).groupBy(*columns).agg(F.sum("pull").alias("pull"))
+        stored = materialize(pulled.observe(
+            seen, *[F.coalesce(F.sum(product), F.lit(0.0)).alias(name) for name, product in {
+                "error": F.col("residual") * F.col("residual") / F.col("weight"),
+                "curvature": F.col("direction") * F.col("pull"),
+                "overlap": F.col("residual") * F.col("pull") / F.col("weight"),
+                "change": F.col("pull") * F.col("pull") / F.col("weight")}.items()]), f"{path}/turn={turn}")
+        sums = seen.get
+        error, turn = sums["error"], turn + 1
+        first = error if first is None else first
+        if error <= SOLVED * max(first, 1.0) or sums["curvature"] <= 0:
+            return stored.select("session", "effect")
+        length = error / sums["curvature"]
+        left = max(error - 2 * length * sums["overlap"] + length * length * sums["change"], 0.0)
+        residual = F.col("residual") - length * F.col("pull")
+        state = stored.select(
+            "session", "weight", (F.col("effect") + length * F.col("direction")).alias("effect"), residual.alias("residual"),
+            (residual / F.col("weight") + left / error * F.col("direction")).alias("direction"))
 
 
 def adjusted_season_times(laps: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sector times, restored finishes, slipstreams, season bests and video segments on small hand-built sessions."""
 
+import os
 import random
 
 import numpy as np
@@ -83,6 +84,19 @@ def test_adjusted_times_equal_dense_least_squares(spark):
     assert (rows["c01"].sessions, rows["c01"].laps) == (2, 3)
 
 
+def test_a_turn_of_the_season_solver_takes_few_jobs(spark, scratch):
+    # A chain of sessions, each linked to the next by one rider, takes several turns.
+    rides = spark.createDataFrame([(f"r{s + k}", f"s{s}", 2 + k, 20.0 + s * s % 7 + k) for s in range(5) for k in (0, 1)],
+                                  "transponder_id string, session string, laps long, mean_lap double")
+    context = spark.sparkContext
+    context.setJobGroup(scratch, "season solver")
+    season.session_effects(rides, f"{scratch}/effects")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    turns = [name for name in os.listdir(f"{scratch}/effects") if name.startswith("turn=")]
+    assert len(turns) > 3
+    assert len(context.statusTracker().getJobIdsForGroup(scratch)) <= 5 * len(turns)
+
+
 def test_season_times_of_no_laps_and_of_equal_laps(spark):
     assert season.adjusted_season_times(season_laps(spark, [])).count() == 0
     row, = season.adjusted_season_times(season_laps(spark, [("a", "s", 20.0), ("a", "t", 20.0)])).collect()
